@@ -138,7 +138,7 @@ def run_headers(events: DataFrame, attempts: DataFrame | None = None) -> DataFra
         .groupBy("run_invoke_id")
         .agg(F.min(F.struct("ts", "event_id", "user_id", "metadata")).alias("_s"))
     )
-    ends = e.where(F.col("event") == "run_end").groupBy("run_invoke_id").agg(F.max("ts").alias("run_end"))
+    ends = _run_ends(e).withColumnRenamed("invoke_id", "run_invoke_id")
     failed = (
         run_closeout(attempts)
         .groupBy("invoke_id")
@@ -164,6 +164,20 @@ def run_headers(events: DataFrame, attempts: DataFrame | None = None) -> DataFra
     return numbered.select("run_id", "invoke_id", "user_id", "run_start", "run_end", "status", "run_metadata")
 
 
+def run_ends(events: DataFrame) -> DataFrame:
+    """``(invoke_id, run_end)``: the latest ``run_end`` over each run and its restarts."""
+    return _run_ends(_with_run(events))
+
+
+def _run_ends(e: DataFrame) -> DataFrame:
+    return (
+        e.where(F.col("event") == "run_end")
+        .groupBy("run_invoke_id")
+        .agg(F.max("ts").alias("run_end"))
+        .withColumnRenamed("run_invoke_id", "invoke_id")
+    )
+
+
 def step_durations(attempts: DataFrame) -> DataFrame:
     """Per step: attempts, failed and open attempts, mean and longest closed duration in seconds."""
     seconds = datediff("step_start", "step_end", "microsecond").cast("double") / F.lit(1_000_000.0)
@@ -183,3 +197,63 @@ def failure_rate_by_user(headers: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "fail").alias("failed"),
         F.count_if(F.col("status") == "started").alias("unfinished"),
     )
+
+
+class RunLog:
+    """Records run and step events of a job into an event table shaped like ``run_events``.
+
+    Events are buffered on the driver and appended once per run, when the run ends, so a job
+    of many runs writes one small batch per run. The headers and details above derive from
+    the table.
+    """
+
+    SCHEMA = (
+        "event_id bigint, invoke_id string, restart_id string, user_id string, step_id string, "
+        "event string, ts timestamp_ntz, status string, metadata string"
+    )
+
+    def __init__(self, spark, table: str, user_id: str, restart_id: str | None = None):
+        self.spark = spark
+        self.table = table
+        self.user_id = user_id
+        self.restart_id = restart_id
+        self._pending: list[tuple] = []
+        self._next_id = 1
+
+    def _event(self, invoke_id: str, step_id, event: str, status: str, metadata: str | None = None) -> None:
+        import datetime as dt
+
+        self._pending.append(
+            (self._next_id, invoke_id, self.restart_id, self.user_id, step_id, event, dt.datetime.now(), status, metadata)
+        )
+        self._next_id += 1
+
+    def start_run(self, metadata: str | None = None) -> str:
+        import uuid
+
+        invoke_id = uuid.uuid4().hex
+        self._event(invoke_id, None, "run_start", "started", metadata)
+        return invoke_id
+
+    def enter(self, invoke_id: str, step_id: str) -> None:
+        self._event(invoke_id, step_id, "entry", "entry")
+
+    def exit(self, invoke_id: str, step_id: str, status: str, metadata: str | None = None) -> None:
+        self._event(invoke_id, step_id, "exit", status, metadata)
+
+    def end_run(self, invoke_id: str, status: str, metadata: str | None = None) -> None:
+        self._event(invoke_id, None, "run_end", status, metadata)
+        self.flush()
+
+    def flush(self) -> None:
+        if not self._pending:
+            return
+        batch = self.spark.createDataFrame(self._pending, self.SCHEMA)
+        if self.spark.catalog.tableExists(self.table):
+            batch.write.mode("append").insertInto(self.table)
+        else:
+            batch.write.format("parquet").saveAsTable(self.table)
+        self._pending = []
+
+    def events(self):
+        return self.spark.table(self.table)
