@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import dateadd, datediff
@@ -85,8 +85,8 @@ def insert_by_period(
 ) -> list[SliceResult]:
     """Backfill ``target_table`` with ``model(source restricted to one slice)``, slice by slice.
 
-    Each slice is appended and committed on its own, and its inserted rows are counted from the
-    written data. A rerun resumes after the target's latest ``target_timestamp_field`` (default
+    Each slice is appended and committed on its own; its inserted rows are counted during the
+    write itself (an ``Observation``), so a slice costs one job. A rerun resumes after the target's latest ``target_timestamp_field`` (default
     ``timestamp_field``). ``full_refresh`` empties the target first. ``max_slices`` stops after
     that many slices, leaving the rest for a later run.
     """
@@ -107,12 +107,12 @@ def insert_by_period(
         if max_slices is not None and len(results) >= max_slices:
             break
         i = int(edge["id"])
-        rows = model(source.where(period_filter(timestamp_field, start, i, period, stop))).cache()
-        inserted = rows.count()
+        counter = Observation(f"slice_{i}")
+        rows = model(source.where(period_filter(timestamp_field, start, i, period, stop)))
+        rows = rows.observe(counter, F.count(F.lit(1)).alias("rows"))
         if not table_exists(spark, target_table):
             write_table(rows, target_table)
-        elif inserted:
+        else:
             rows.select(*spark.table(target_table).columns).write.mode("append").insertInto(target_table)
-        rows.unpersist()
-        results.append(SliceResult(i, edge["lo"], edge["hi"], inserted))
+        results.append(SliceResult(i, edge["lo"], edge["hi"], int(counter.get["rows"])))
     return results

@@ -77,6 +77,7 @@ def merge_upsert(
     managed: list[ManagedColumn] | None = None,
     identity_order: list[str] | None = None,
     check_duplicates: bool = True,
+    identity_after: int | None = None,
 ) -> DataFrame:
     """Change-detecting merge of ``source`` into ``target`` on ``unique_key``.
 
@@ -87,7 +88,8 @@ def merge_upsert(
     Update columns default to every source column. Unmatched target rows are kept. Managed
     columns keep their values on update; inserted rows get defaults and, for an identity, ids
     after the target's maximum in ``identity_order`` order. Several source rows matching one
-    target row raise ``ValueError`` when ``check_duplicates``.
+    target row raise ``ValueError`` when ``check_duplicates``. ``identity_after`` gives the
+    current maximum identity when the caller already knows it, saving a job.
     """
     keys = _keys(unique_key)
     managed = managed or []
@@ -143,7 +145,7 @@ def merge_upsert(
     if not identity:
         return merged.drop("_inserted")
     ident = identity[0]
-    after = target.agg(F.max(ident.name)).first()[0] or 0
+    after = identity_after if identity_after is not None else (target.agg(F.max(ident.name)).first()[0] or 0)
     kept = merged.where(~F.col("_inserted")).drop("_inserted")
     new_rows = merged.where(F.col("_inserted")).drop("_inserted", ident.name)
     numbered = assign_identity(new_rows, ident.name, identity_order or keys, after)
@@ -164,7 +166,7 @@ def delete_insert(target: DataFrame, source: DataFrame, unique_key: str | list[s
     if not keys:
         return append_load(target, source)
     batch_keys = source.select(*keys)
-    kept = target.join(batch_keys, keys, "left_anti")
+    kept = target.join(batch_keys, keys, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -186,7 +188,7 @@ def rows_touched(target: DataFrame, source: DataFrame, unique_key: str | list[st
     keys = _keys(unique_key)
     skeys = _keys(source_key) or keys
     batch = source.select(*[F.col(s).alias(k) for s, k in zip(skeys, keys)])
-    return target.join(batch, keys, "left_semi")
+    return target.join(batch, keys, "left_semi").select(*target.columns)
 
 
 def _wider(a, b):

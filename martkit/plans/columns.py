@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martkit.functions import dates, hashing, numeric, strings, urls
 from martkit.operators.reshape import nullcheck_columns as _nullcheck_columns
 from martkit.operators.reshape import nullcheck_table as _nullcheck_table
-from martkit.plans.marts import orders_mart_from
+from martkit.plans.marts import ORDERS_MART_CTE, orders_mart_from
 from martkit.plans.staging import MONEY, staged_payments
 from martkit.sources.tables import read_table
 
@@ -251,6 +251,16 @@ def safe_add_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("order_id", total.cast(MONEY).alias("method_total"))
 
 
+SAFE_ADD_AMOUNTS_SQL = (
+    ORDERS_MART_CTE
+    + """
+select order_id, cast(coalesce(credit_card_amount, 0) + coalesce(coupon_amount, 0) + coalesce(bank_transfer_amount, 0)
+    + coalesce(gift_card_amount, 0) as decimal(28,2)) as method_total
+from orders_mart
+"""
+)
+
+
 def payment_amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Staged payments per equal-width amount bucket: 10 buckets over [0, 100), 0 below, 11 above."""
     p = staged_payments(read_table(spark, folder, "raw_payments"))
@@ -258,6 +268,17 @@ def payment_amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return p.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("payments"))
 
 
+PAYMENT_AMOUNT_HISTOGRAM_SQL = """
+with p as (
+    select cast(amount / 100 as decimal(28,2)) as amount
+    from (select *, row_number() over (partition by id order by _loaded_at desc) as rn from raw_payments) where rn = 1
+)
+select case when amount is null then null when amount < 0 then 0 when amount >= 100 then 11
+    else cast(floor(amount / 10) as bigint) + 1 end as bucket, count(*) as payments
+from p group by 1
+"""
+
+
 def nullcheck_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Customer feed with ``''`` turned into NULL in first and last names."""
     return _nullcheck_columns(read_table(spark, folder, "raw_customers"), ["first_name", "last_name"])

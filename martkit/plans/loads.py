@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import checks
@@ -28,7 +28,7 @@ from martkit.operators.loads import (
 )
 from martkit.operators.ordering import add_dense_ids
 from martkit.operators.storage import replace_table, table_exists, write_table
-from martkit.plans.marts import build_orders_mart, customers_mart_from, orders_mart_from
+from martkit.plans.marts import CUSTOMERS_MART_CTE, ORDERS_MART_CTE, build_orders_mart, customers_mart_from, orders_mart_from
 from martkit.plans.staging import MONEY, staged_customers, staged_orders, staged_payments
 from martkit.session import run_database
 from martkit.sources.seeds import RAW_SCHEMAS, read_feed, seed_tables
@@ -211,6 +211,11 @@ def _month_ends(raw_orders: DataFrame, raw_payments: DataFrame) -> list[dt.datet
     return ends
 
 
+def _store_batch(df: DataFrame, table: str) -> DataFrame:
+    spark = df.sparkSession
+    return replace_table(df, table) if table_exists(spark, table) else write_table(df, table)
+
+
 def run_incremental_orders(
     spark: SparkSession, raw_orders: DataFrame, raw_payments: DataFrame, table: str, log: RunLog | None = None
 ) -> DataFrame:
@@ -221,6 +226,7 @@ def run_incremental_orders(
     identity values after the current maximum; updated orders keep theirs.
     """
     start = None
+    max_id = 0
     for end in _month_ends(raw_orders, raw_payments):
         invoke = log.start_run() if log else None
         if log:
@@ -235,8 +241,13 @@ def run_incremental_orders(
                 .where(F.col("order_id").isNotNull())
             )
             mart = mart.join(touched, "order_id", "left_semi")
+        # The run's batch is stored once, so the identity's range sampling, the merge and the
+        # final write all read it instead of recomputing the mart.
+        mart = _store_batch(mart, f"{table}__batch")
+        top = Observation(f"orders_run_{end:%Y%m}")
         if not table_exists(spark, table):
-            write_table(add_dense_ids(mart, ["order_id"], "id"), table, cluster_by=["order_id"])
+            first = add_dense_ids(mart, ["order_id"], "id").observe(top, F.max("id").alias("max_id"))
+            write_table(first, table, cluster_by=["order_id"])
         else:
             target = spark.table(table)
             added = [F.lit(None).cast(t).alias(c) for c, t in mart.dtypes if c not in target.columns]
@@ -248,8 +259,11 @@ def run_incremental_orders(
                 "order_id",
                 managed=[ManagedColumn("id", "bigint", identity=True)],
                 identity_order=["order_id"],
-            )
+                check_duplicates=False,
+                identity_after=max_id,
+            ).observe(top, F.max("id").alias("max_id"))
             replace_table(merged, table, cluster_by=["order_id"])
+        max_id = top.get["max_id"] or max_id
         if log:
             log.exit(invoke, "model.shop.orders", "success")
             log.end_run(invoke, "success")
@@ -302,3 +316,97 @@ def period_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     target = write_table(daily_order_totals(dated), f"{database}.daily_orders")
     return _period_boundaries(spark, target, "order_date", BACKFILL_START, BACKFILL_STOP, "week")
 
+
+
+# Reference SQL (DuckDB) for the load jobs.
+def _staged_orders_sql(where: str) -> str:
+    return f"""(select id as order_id, user_id as customer_id, order_date, status
+    from (select *, row_number() over (partition by id order by _loaded_at desc) as rn from raw_orders where {where})
+    where rn = 1)"""
+
+
+MERGE_UPSERT_SQL = f"""
+with t as {_staged_orders_sql("_loaded_at < timestamp '2020-01-01'")},
+s as {_staged_orders_sql("_loaded_at >= timestamp '2020-01-01'")}
+select coalesce(t.order_id, s.order_id) as order_id,
+    case when t.order_id is null or (s.order_id is not null and (t.customer_id <> s.customer_id or t.order_date <> s.order_date or t.status <> s.status))
+        then s.customer_id else t.customer_id end as customer_id,
+    case when t.order_id is null or (s.order_id is not null and (t.customer_id <> s.customer_id or t.order_date <> s.order_date or t.status <> s.status))
+        then s.order_date else t.order_date end as order_date,
+    case when t.order_id is null or (s.order_id is not null and (t.customer_id <> s.customer_id or t.order_date <> s.order_date or t.status <> s.status))
+        then s.status else t.status end as status
+from t full outer join s on t.order_id = s.order_id
+"""
+
+APPEND_LOAD_SQL = "select id, order_id, payment_method, amount, _loaded_at from raw_payments"
+
+DELETE_INSERT_SQL = """
+select * from raw_payments p
+where p._loaded_at < timestamp '2020-01-01'
+  and (p.order_id is null or p.order_id not in (
+      select order_id from raw_payments where _loaded_at >= timestamp '2020-01-01' and order_id is not null))
+union all
+select * from raw_payments where _loaded_at >= timestamp '2020-01-01'
+"""
+
+INSERT_OVERWRITE_SQL = f"""
+select * from {_staged_orders_sql("_loaded_at < timestamp '2020-10-01'")} t where not coalesce(t.order_date >= date '2020-07-01', false)
+union all
+select * from {_staged_orders_sql("true")} s where s.order_date >= date '2020-07-01'
+"""
+
+SCHEMA_EVOLUTION_SQL = f"""
+select order_id, customer_id, order_date, status, cast(null as decimal(28,2)) as credit_card_amount,
+    cast(null as decimal(28,2)) as coupon_amount, cast(null as decimal(28,2)) as bank_transfer_amount,
+    cast(null as decimal(28,2)) as gift_card_amount, cast(null as decimal(28,2)) as amount
+from {_staged_orders_sql("_loaded_at < timestamp '2020-01-01'")} t
+union all
+select o.order_id, o.customer_id, o.order_date, o.status, p.credit_card_amount, p.coupon_amount,
+    p.bank_transfer_amount, p.gift_card_amount, p.amount
+from {_staged_orders_sql("_loaded_at >= timestamp '2020-01-01'")} o
+left join (
+    select order_id,
+        cast(sum(case when payment_method = 'credit_card' then amount else 0 end) as decimal(28,2)) as credit_card_amount,
+        cast(sum(case when payment_method = 'coupon' then amount else 0 end) as decimal(28,2)) as coupon_amount,
+        cast(sum(case when payment_method = 'bank_transfer' then amount else 0 end) as decimal(28,2)) as bank_transfer_amount,
+        cast(sum(case when payment_method = 'gift_card' then amount else 0 end) as decimal(28,2)) as gift_card_amount,
+        cast(sum(amount) as decimal(28,2)) as amount
+    from (
+        select order_id, payment_method, cast(amount / 100 as decimal(28,2)) as amount
+        from (select *, row_number() over (partition by id order by _loaded_at desc) as rn
+              from raw_payments where _loaded_at >= timestamp '2020-01-01') where rn = 1
+    ) group by order_id
+) p on p.order_id = o.order_id
+"""
+
+DEFAULT_COLUMNS_SQL = """
+select id as customer_id, first_name, last_name, false as is_deleted, 'shop_feed' as source_system, cast(null as varchar) as note
+from (select *, row_number() over (partition by id order by _loaded_at desc) as rn from raw_customers) where rn = 1
+"""
+
+DROP_MANAGED_COLUMNS_SQL = CUSTOMERS_MART_CTE + "select * from customers_mart"
+
+PERIOD_BOUNDARIES_SQL = (
+    ORDERS_MART_CTE
+    + """
+, b as (
+    select coalesce(max(order_date)::timestamp, timestamp '2017-12-31') as start_timestamp,
+        timestamp '2020-12-31 23:59:59.999' as stop_timestamp
+    from orders_mart where order_date is not null and order_date <= date '2019-06-30'
+)
+select start_timestamp, stop_timestamp,
+    date_diff('day', cast(start_timestamp as date) - dayofweek(start_timestamp) * interval 1 day,
+        cast(stop_timestamp as date) - dayofweek(stop_timestamp) * interval 1 day) // 7 + 1 as num_periods
+from b
+"""
+)
+
+ORDERS_BACKFILL_BY_PERIOD_SQL = (
+    ORDERS_MART_CTE
+    + """
+select order_date, count(*) as orders, cast(sum(amount) as decimal(28,2)) as order_amount
+from orders_mart
+where order_date is not null and order_date > date '2017-12-31' and order_date < date '2021-01-01'
+group by order_date
+"""
+)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from martkit.operators import checks
 from martkit.plans.marts import (
+    CUSTOMERS_MART_CTE,
+    ORDERS_MART_CTE,
+    STAGED_CTES,
     ORDER_STATUSES,
     PAYMENT_METHODS,
     build_customers_mart,
@@ -99,6 +102,17 @@ def check_expression_is_true(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_expression_is_true(m, expr, condition="status <> 'returned'")
 
 
+CHECK_EXPRESSION_IS_TRUE_SQL = (
+    ORDERS_MART_CTE
+    + """
+select order_id, status, credit_card_amount, coupon_amount, bank_transfer_amount, gift_card_amount, amount
+from orders_mart
+where status <> 'returned'
+  and not (credit_card_amount + coupon_amount + bank_transfer_amount + gift_card_amount = amount)
+"""
+)
+
+
 def check_at_least_one(spark: SparkSession, folder: str) -> DataFrame:
     """A row if the customer feed's last names are all NULL (or the feed is empty)."""
     return checks.check_at_least_one(read_table(spark, folder, "raw_customers"), "last_name")
@@ -339,3 +353,34 @@ def shop_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty declared checks over freshly built staging and marts, one row per check."""
     database = run_database(spark, "shop_checks")
     return run_declared_checks(spark, build_shop_models(spark, folder, database), database)
+
+
+SHOP_QUALITY_REPORT_SQL = (
+    ORDERS_MART_CTE
+    + """
+, customers as (select distinct customer_id from stg_customers),
+r(model, check_name, column_name, failures) as (
+    select 'stg_customers', 'unique', 'customer_id', (select count(*) from (select customer_id from stg_customers where customer_id is not null group by 1 having count(*) > 1))
+    union all select 'stg_customers', 'not_null', 'customer_id', (select count(*) from stg_customers where customer_id is null)
+    union all select 'stg_orders', 'unique', 'order_id', (select count(*) from (select order_id from stg_orders where order_id is not null group by 1 having count(*) > 1))
+    union all select 'stg_orders', 'not_null', 'order_id', (select count(*) from stg_orders where order_id is null)
+    union all select 'stg_payments', 'unique', 'payment_id', (select count(*) from (select payment_id from stg_payments where payment_id is not null group by 1 having count(*) > 1))
+    union all select 'stg_payments', 'not_null', 'payment_id', (select count(*) from stg_payments where payment_id is null)
+    union all select 'customers', 'unique', 'customer_id', (select count(*) from (select customer_id from stg_customers where customer_id is not null group by 1 having count(*) > 1))
+    union all select 'customers', 'not_null', 'customer_id', (select count(*) from stg_customers where customer_id is null)
+    union all select 'orders', 'unique', 'order_id', (select count(*) from (select order_id from orders_mart where order_id is not null group by 1 having count(*) > 1))
+    union all select 'orders', 'not_null', 'order_id', (select count(*) from orders_mart where order_id is null)
+    union all select 'stg_orders', 'accepted_values', 'status', (select count(*) from stg_orders where status is not null and status not in ('placed', 'shipped', 'completed', 'return_pending', 'returned'))
+    union all select 'orders', 'accepted_values', 'status', (select count(*) from orders_mart where status is not null and status not in ('placed', 'shipped', 'completed', 'return_pending', 'returned'))
+    union all select 'stg_payments', 'accepted_values', 'payment_method', (select count(*) from stg_payments where payment_method is not null and payment_method not in ('credit_card', 'coupon', 'bank_transfer', 'gift_card'))
+    union all select 'orders', 'not_null', 'customer_id', (select count(*) from orders_mart where customer_id is null)
+    union all select 'orders', 'not_null', 'amount', (select count(*) from orders_mart where amount is null)
+    union all select 'orders', 'not_null', 'credit_card_amount', (select count(*) from orders_mart where credit_card_amount is null)
+    union all select 'orders', 'not_null', 'coupon_amount', (select count(*) from orders_mart where coupon_amount is null)
+    union all select 'orders', 'not_null', 'bank_transfer_amount', (select count(*) from orders_mart where bank_transfer_amount is null)
+    union all select 'orders', 'not_null', 'gift_card_amount', (select count(*) from orders_mart where gift_card_amount is null)
+    union all select 'orders', 'relationships', 'customer_id', (select count(*) from orders_mart o where o.customer_id is not null and o.customer_id not in (select customer_id from customers))
+)
+select model, check_name, column_name, failures, case when failures = 0 then 'pass' else 'fail' end as status from r
+"""
+)

@@ -15,7 +15,14 @@ from martkit.operators.loads import rows_touched
 from martkit.operators.ordering import add_neighbours
 from martkit.operators.reshape import column_values as _column_values
 from martkit.operators.reshape import group_by_first, pivot_columns, slugify, star, unpivot
-from martkit.plans.marts import PAYMENT_METHODS, customers_mart_from, orders_mart_from
+from martkit.plans.marts import (
+    STAGED_CTES,
+    CUSTOMERS_MART_CTE,
+    ORDERS_MART_CTE,
+    PAYMENT_METHODS,
+    customers_mart_from,
+    orders_mart_from,
+)
 from martkit.plans.staging import MONEY, staged_orders, staged_payments
 from martkit.sources.generators import date_spine as _date_spine
 from martkit.sources.generators import generate_series as _generate_series
@@ -219,6 +226,19 @@ def daily_orders_spine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DAILY_ORDERS_SPINE_SQL = (
+    ORDERS_MART_CTE
+    + """
+, spine as (
+    select cast(d as date) as date_day
+    from range((select min(order_date) from raw_orders)::timestamp, (select max(order_date) from raw_orders)::timestamp, interval 1 day) t(d)
+), daily as (select order_date, count(*) as orders, sum(amount) as revenue from orders_mart group by order_date)
+select s.date_day, coalesce(d.orders, 0) as orders, cast(coalesce(d.revenue, 0) as decimal(28,2)) as revenue
+from spine s left join daily d on d.order_date = s.date_day
+"""
+)
+
+
 def star_select(spark: SparkSession, folder: str) -> DataFrame:
     """Payment columns except ``_loaded_at``, renamed ``pay_<name>_v1``."""
     p = read_table(spark, folder, "raw_payments")
@@ -237,6 +257,20 @@ def unpivot_orders(spark: SparkSession, folder: str) -> DataFrame:
     return unpivot(m, "string", exclude=["order_id", "customer_id"], remove=["order_date", "status"])
 
 
+UNPIVOT_ORDERS_SQL = (
+    ORDERS_MART_CTE
+    + """
+select order_id, customer_id, field_name, value from (
+    select order_id, customer_id, 'credit_card_amount' as field_name, cast(credit_card_amount as varchar) as value, 1 as k from orders_mart
+    union all select order_id, customer_id, 'coupon_amount', cast(coupon_amount as varchar), 2 from orders_mart
+    union all select order_id, customer_id, 'bank_transfer_amount', cast(bank_transfer_amount as varchar), 3 from orders_mart
+    union all select order_id, customer_id, 'gift_card_amount', cast(gift_card_amount as varchar), 4 from orders_mart
+    union all select order_id, customer_id, 'amount', cast(amount as varchar), 5 from orders_mart
+)
+"""
+)
+
+
 def pivot_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Payments counted per method and order month, one column per method value (slugified)."""
     p = staged_payments(read_table(spark, folder, "raw_payments"))
@@ -247,6 +281,22 @@ def pivot_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
     return joined.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(*aggs)
 
 
+PIVOT_PAYMENT_METHODS_SQL = (
+    STAGED_CTES
+    + """
+select cast(date_trunc('month', o.order_date) as date) as order_month,
+    sum(case when p.payment_method = 'credit_card' then 1 else 0 end) as credit_card,
+    sum(case when p.payment_method = 'bank_transfer' then 1 else 0 end) as bank_transfer,
+    sum(case when p.payment_method = 'coupon' then 1 else 0 end) as coupon,
+    sum(case when p.payment_method = 'gift_card' then 1 else 0 end) as gift_card,
+    sum(case when p.payment_method = 'paypal' then 1 else 0 end) as paypal,
+    sum(case when p.payment_method = ' coupon' then 1 else 0 end) as _coupon
+from stg_payments p join stg_orders o on p.order_id = o.order_id
+group by 1
+"""
+)
+
+
 def multi_method_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers who paid with at least three distinct payment methods, with the count."""
     p = staged_payments(read_table(spark, folder, "raw_payments")).select("order_id", "payment_method")
@@ -256,6 +306,17 @@ def multi_method_customers(spark: SparkSession, folder: str) -> DataFrame:
     return per.where(F.col("methods") >= 3)
 
 
+MULTI_METHOD_CUSTOMERS_SQL = (
+    STAGED_CTES
+    + """
+select o.customer_id, count(distinct p.payment_method) as methods
+from stg_payments p join stg_orders o on p.order_id = o.order_id
+where o.customer_id is not null
+group by o.customer_id having count(distinct p.payment_method) >= 3
+"""
+)
+
+
 def any_value_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Per order: payment row count and any one non-NULL payment method."""
     p = read_table(spark, folder, "raw_payments").where(F.col("order_id").isNotNull())
@@ -294,6 +355,17 @@ def top_customers_by_value(spark: SparkSession, folder: str) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "customer_id", "customer_lifetime_value")
 
 
+TOP_CUSTOMERS_BY_VALUE_SQL = (
+    CUSTOMERS_MART_CTE
+    + """
+select cast(row_number() over (order by customer_lifetime_value desc, customer_id) as int) as position,
+    customer_id, customer_lifetime_value
+from customers_mart where customer_lifetime_value is not null
+order by customer_lifetime_value desc, customer_id limit 100
+"""
+)
+
+
 def sorted_order_export(spark: SparkSession, folder: str) -> DataFrame:
     """Order mart rows in a total order: customer, then date (NULLs last), then order id."""
     m = orders_mart_from(spark, folder)
@@ -302,6 +374,15 @@ def sorted_order_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SORTED_ORDER_EXPORT_SQL = (
+    ORDERS_MART_CTE
+    + """
+select order_id, customer_id, order_date, status, amount from orders_mart
+order by customer_id nulls last, order_date nulls last, order_id
+"""
+)
+
+
 def monthly_revenue_by_method(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly order count and revenue per payment method and in total."""
     m = orders_mart_from(spark, folder)
@@ -311,6 +392,20 @@ def monthly_revenue_by_method(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+MONTHLY_REVENUE_BY_METHOD_SQL = (
+    ORDERS_MART_CTE
+    + """
+select cast(date_trunc('month', order_date) as date) as order_month, count(*) as orders,
+    cast(sum(credit_card_amount) as decimal(28,2)) as credit_card_amount,
+    cast(sum(coupon_amount) as decimal(28,2)) as coupon_amount,
+    cast(sum(bank_transfer_amount) as decimal(28,2)) as bank_transfer_amount,
+    cast(sum(gift_card_amount) as decimal(28,2)) as gift_card_amount,
+    cast(sum(amount) as decimal(28,2)) as amount
+from orders_mart group by 1
+"""
+)
+
+
 def group_by_first_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Order-feed rows per status and order month, grouping on the first two projected columns."""
     o = read_table(spark, folder, "raw_orders")
@@ -356,6 +451,19 @@ def next_order_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+NEXT_ORDER_BY_CUSTOMER_SQL = (
+    STAGED_CTES
+    + """
+select order_id, customer_id, order_date, next_order_date, cast(date_diff('day', order_date, next_order_date) as int) as days_to_next
+from (
+    select order_id, customer_id, order_date,
+        lead(order_date) over (partition by customer_id order by order_date, order_id) as next_order_date
+    from stg_orders where customer_id is not null and order_date is not null
+)
+"""
+)
+
+
 def previous_payment_global(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment's predecessor in the global (load time, id) order of the whole feed."""
     p = read_table(spark, folder, "raw_payments").select("id", "_loaded_at").dropDuplicates(["id"])
