@@ -281,7 +281,7 @@ def check_mutually_exclusive_ranges(
         fits = hi < next_lo
     else:
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
-    next_bad = F.when(is_last, F.lit(False)).otherwise(F.coalesce(~fits, F.lit(True)))
+    next_bad = F.when(is_last, F.lit(False)).otherwise(F.coalesce(~fits, F.lit(False)))
     flagged = with_next.select(
         *(keep or df.columns), lower_bad.alias("lower_not_below_upper"), next_bad.alias("overlaps_next")
     )
