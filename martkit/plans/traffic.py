@@ -57,8 +57,8 @@ from v group by 1
 """
 
 
-def coverage_days(subscriptions: DataFrame, open_end: str = COVERAGE_END) -> DataFrame:
-    """Per customer: distinct days covered by at least one valid period, and periods used.
+def coverage_days(subscriptions: DataFrame, open_end: str = COVERAGE_END, keys: list[str] | None = None) -> DataFrame:
+    """Per ``keys`` (default customer): distinct days covered by a valid period, and periods used.
 
     Valid periods have a start and ``valid_from < valid_to`` (an open end counts as
     ``open_end``). Periods are merged into islands: ordered by start within each customer, a
@@ -69,15 +69,16 @@ def coverage_days(subscriptions: DataFrame, open_end: str = COVERAGE_END) -> Dat
     valid = subscriptions.where(F.col("valid_from").isNotNull()).withColumn("_end", end).where(
         F.col("valid_from") < F.col("_end")
     )
-    w = Window.partitionBy("customer_id").orderBy("valid_from", "_end", "subscription_id")
+    keys = keys or ["customer_id"]
+    w = Window.partitionBy(*keys).orderBy("valid_from", "_end", "subscription_id")
     reach = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = valid.withColumn("_reach", reach).withColumn(
         "_island", F.sum(F.when(F.col("_reach").isNull() | (F.col("valid_from") > F.col("_reach")), 1).otherwise(0)).over(w)
     )
-    islands = flagged.groupBy("customer_id", "_island").agg(
+    islands = flagged.groupBy(*keys, "_island").agg(
         F.min("valid_from").alias("_lo"), F.max("_end").alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
-    return islands.groupBy("customer_id").agg(
+    return islands.groupBy(*keys).agg(
         F.sum(F.date_diff("_hi", "_lo")).cast("bigint").alias("covered_days"), F.sum("_n").alias("periods")
     )
 
@@ -87,6 +88,25 @@ def subscription_coverage_days(spark: SparkSession, folder: str) -> DataFrame:
     return coverage_days(read_table(spark, folder, "subscriptions"))
 
 
+def coverage_days_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each customer was covered by each box plan, overlaps within a plan counted once."""
+    return coverage_days(read_table(spark, folder, "subscriptions"), keys=["customer_id", "plan"])
+
+
+COVERAGE_DAYS_BY_PLAN_SQL = """
+with s as (
+    select customer_id, plan, valid_from, coalesce(valid_to, date '2021-01-01') as valid_to
+    from subscriptions where valid_from is not null and valid_from < coalesce(valid_to, date '2021-01-01')
+), d as (
+    select customer_id, plan, unnest(generate_series(valid_from, valid_to - 1, interval 1 day)) as day from s
+)
+select s.customer_id, s.plan, c.covered_days, count(*) as periods
+from s join (select customer_id, plan, count(distinct day) as covered_days from d group by customer_id, plan) c
+    using (customer_id, plan)
+group by s.customer_id, s.plan, c.covered_days
+"""
+
+
 SUBSCRIPTION_COVERAGE_DAYS_SQL = """
 with s as (
     select customer_id, valid_from, coalesce(valid_to, date '2021-01-01') as valid_to
