@@ -51,13 +51,18 @@ def resolve_runs(events: DataFrame, max_rounds: int = 32) -> DataFrame:
     return links.select("invoke_id", F.col("root").alias("run_invoke_id"))
 
 
-def _with_run(events: DataFrame) -> DataFrame:
+def with_runs(events: DataFrame) -> DataFrame:
+    """Deduplicated events with ``run_invoke_id``, the invocation that started each event's run.
+
+    Resolving restart chains runs jobs; compute this once and pass it to the builders below.
+    """
     clean = dedupe_events(events)
     runs = resolve_runs(clean)
     return clean.join(runs, "invoke_id", "left")
 
 
-def step_attempts(events: DataFrame) -> DataFrame:
+
+def step_attempts(events: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """One row per run, step and attempt: ``invoke_id, step_id, version_id, step_start, step_end,
     status, step_metadata``.
 
@@ -66,7 +71,9 @@ def step_attempts(events: DataFrame) -> DataFrame:
     exit with no open version is ignored. A version never closed has ``status = 'entry'``.
     ``invoke_id`` is the run's first invocation.
     """
-    e = _with_run(events).where(F.col("step_id").isNotNull() & F.col("event").isin("entry", "exit"))
+    e = (resolved if resolved is not None else with_runs(events)).where(
+        F.col("step_id").isNotNull() & F.col("event").isin("entry", "exit")
+    )
     order = Window.partitionBy("run_invoke_id", "step_id").orderBy(
         "ts", F.when(F.col("event") == "entry", 0).otherwise(1), "event_id"
     )
@@ -123,7 +130,7 @@ def run_closeout(attempts: DataFrame) -> DataFrame:
     return steps.join(failed, "invoke_id")
 
 
-def run_headers(events: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
+def run_headers(events: DataFrame, attempts: DataFrame | None = None, resolved: DataFrame | None = None) -> DataFrame:
     """One row per run: ``run_id, invoke_id, user_id, run_start, run_end, status, run_metadata``.
 
     ``user_id``, ``run_metadata`` and ``run_start`` come from the run's earliest ``run_start``
@@ -131,8 +138,8 @@ def run_headers(events: DataFrame, attempts: DataFrame | None = None) -> DataFra
     ``started`` without a ``run_end``, else ``fail`` if some step's final attempt did not end in
     ``success``, else ``success``. ``run_id`` numbers runs ``1..n`` by start time.
     """
-    e = _with_run(events)
-    attempts = attempts if attempts is not None else step_attempts(events)
+    e = resolved if resolved is not None else with_runs(events)
+    attempts = attempts if attempts is not None else step_attempts(events, e)
     starts = (
         e.where(F.col("event") == "run_start")
         .groupBy("run_invoke_id")
@@ -166,7 +173,12 @@ def run_headers(events: DataFrame, attempts: DataFrame | None = None) -> DataFra
 
 def run_ends(events: DataFrame) -> DataFrame:
     """``(invoke_id, run_end)``: the latest ``run_end`` over each run and its restarts."""
-    return _run_ends(_with_run(events))
+    return _run_ends(with_runs(events))
+
+
+def run_ends_of(e: DataFrame) -> DataFrame:
+    """``run_ends`` over events already resolved by ``with_runs``."""
+    return _run_ends(e)
 
 
 def _run_ends(e: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 The store table is a fixed list of locations (tens of rows) that does not grow with the data.
 Its row count is checked against ``MAX_STORES`` and the list is then written into the query as
 literal values: every view row is compared with every store inside its own task, with no join
-and no shuffle, and the nearest store is the ``least`` of ``(distance, store_id)`` structs.
+and no shuffle, and the nearest store is the ``least`` of per-store structs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,18 +41,39 @@ def _distance_to(lat: Column, lon: Column, store: tuple[int, float, float], unit
 
 
 def nearest_store(views: DataFrame, stores: DataFrame, max_stores: int = MAX_STORES) -> DataFrame:
-    """For each located view row (repeats kept), the nearest store, smallest id on ties, and km."""
+    """For each located view row (repeats kept), the nearest store, smallest id on ties, and km.
+
+    Stores are ranked by the straight-line (chord) distance between points on the unit sphere,
+    which orders exactly like the great-circle distance but costs three multiply-adds per store
+    instead of four trigonometric calls; the haversine distance is then computed once, to the
+    winning store.
+    """
     located = collect_locations(stores, max_stores)
     if not located:
         raise ValueError("no located stores")
     v = views.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    lat, lon = F.col("lat"), F.col("lon")
-    candidates = [
-        F.struct(_distance_to(lat, lon, s, "km").alias("d"), F.lit(s[0]).cast("bigint").alias("id")) for s in located
-    ]
+    phi, lam = F.radians("lat"), F.radians("lon")
+    x, y, z = F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+    unit = v.select("view_id", "lat", "lon", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    candidates = []
+    for store_id, slat, slon in located:
+        sp, sl = math.radians(slat), math.radians(slon)
+        sx, sy, sz = math.cos(sp) * math.cos(sl), math.cos(sp) * math.sin(sl), math.sin(sp)
+        chord2 = (F.col("_x") - sx) ** 2 + (F.col("_y") - sy) ** 2 + (F.col("_z") - sz) ** 2
+        candidates.append(
+            F.struct(
+                chord2.alias("c"),
+                F.lit(store_id).cast("bigint").alias("id"),
+                F.lit(slat).alias("slat"),
+                F.lit(slon).alias("slon"),
+            )
+        )
     best = F.least(*candidates) if len(candidates) > 1 else candidates[0]
-    return v.select("view_id", best.alias("_best")).select(
-        "view_id", F.col("_best.id").alias("store_id"), F.col("_best.d").alias("distance_km")
+    picked = unit.select("view_id", "lat", "lon", best.alias("_best"))
+    return picked.select(
+        "view_id",
+        F.col("_best.id").alias("store_id"),
+        haversine_distance("lat", "lon", "_best.slat", "_best.slon", "km").alias("distance_km"),
     )
 
 

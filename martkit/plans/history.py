@@ -25,26 +25,31 @@ def run_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Run log header: one row per run, stored as ``run_log_header``."""
     database = run_database(spark, "runlog")
     events = _events(spark, folder)
-    details = write_table(history.step_attempts(events), f"{database}.run_log_details")
-    return write_table(history.run_headers(events, details), f"{database}.run_log_header")
+    resolved = history.with_runs(events)
+    details = write_table(history.step_attempts(events, resolved), f"{database}.run_log_details")
+    return write_table(history.run_headers(events, details, resolved), f"{database}.run_log_header")
 
 
 def run_closeout(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and step, the final attempt; the stored header and details are updated from it."""
     database = run_database(spark, "runlog")
     events = _events(spark, folder)
-    details = write_table(history.step_attempts(events), f"{database}.run_log_details")
-    header = write_table(history.run_headers(events, details), f"{database}.run_log_header")
+    resolved = history.with_runs(events)
+    details = write_table(history.step_attempts(events, resolved), f"{database}.run_log_details")
+    header = write_table(history.run_headers(events, details, resolved), f"{database}.run_log_header")
     closeout = write_table(history.run_closeout(details), f"{database}.run_closeout")
-    close_header(header, closeout, events, f"{database}.run_log_header")
+    close_header(header, closeout, resolved, f"{database}.run_log_header")
     close_details(details, closeout, f"{database}.run_log_details")
     return closeout
 
 
-def close_header(header: DataFrame, closeout: DataFrame, events: DataFrame, table: str) -> DataFrame:
-    """Set each run's final status (``fail`` if a step's final attempt failed) and end time."""
+def close_header(header: DataFrame, closeout: DataFrame, resolved: DataFrame, table: str) -> DataFrame:
+    """Set each run's final status (``fail`` if a step's final attempt failed) and end time.
+
+    ``resolved`` is the event log with runs resolved (``history.with_runs``).
+    """
     failed = closeout.groupBy("invoke_id").agg(F.bool_or("run_failed").alias("_failed"))
-    ends = history.run_ends(events)
+    ends = history.run_ends_of(resolved)
     updated = (
         header.drop("run_end")
         .join(ends, "invoke_id", "left")
@@ -79,4 +84,5 @@ def step_duration_by_step(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_failure_rate_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and month: runs started, failed and never finished."""
-    return history.failure_rate_by_user(history.run_headers(_events(spark, folder)))
+    events = _events(spark, folder)
+    return history.failure_rate_by_user(history.run_headers(events, resolved=history.with_runs(events)))

@@ -68,6 +68,9 @@ def store_customers_mart(mart: DataFrame, table: str) -> DataFrame:
     Declared checks (``customer_id`` unique and not NULL) run on the stored table; their counts
     are kept in ``<table>_checks``.
     """
+    # The mart is read three times (range cut points, bucket counts, the write): keep it cached
+    # instead of recomputing it from the feeds each time.
+    mart = mart.persist()
     numbered = add_dense_ids(mart, ["customer_id"], "id")
     stored = (
         replace_table(numbered, table, cluster_by=["customer_id"])
@@ -82,6 +85,7 @@ def store_customers_mart(mart: DataFrame, table: str) -> DataFrame:
         )
     )
     write_table(report, f"{table}_checks")
+    mart.unpersist()
     return stored
 
 

@@ -335,8 +335,8 @@ def build_shop_models(spark: SparkSession, folder: str, database: str) -> dict[s
         "stg_payments": write_table(staged_payments(raw_p), f"{database}.stg_payments"),
     }
     sc, so, sp = stored["stg_customers"], stored["stg_orders"], stored["stg_payments"]
-    stored["customers"] = write_table(build_customers_mart(sc, so, sp), f"{database}.customers", cluster_by=["customer_id"])
-    stored["orders"] = write_table(build_orders_mart(so, sp), f"{database}.orders", cluster_by=["order_id"])
+    stored["customers"] = write_table(build_customers_mart(sc, so, sp), f"{database}.customers")
+    stored["orders"] = write_table(build_orders_mart(so, sp), f"{database}.orders")
     return stored
 
 
