@@ -52,6 +52,11 @@ def nearest_store(views: DataFrame, stores: DataFrame, max_stores: int = MAX_STO
     if not located:
         raise ValueError("no located stores")
     v = views.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    # The comparison is CPU-bound per row. When the scan yields fewer tasks than the cluster
+    # has cores (a few large files), spread the rows first; otherwise keep the scan's tasks.
+    cores = views.sparkSession.sparkContext.defaultParallelism
+    if v.rdd.getNumPartitions() < cores:
+        v = v.repartition(cores)
     phi, lam = F.radians("lat"), F.radians("lon")
     x, y, z = F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
     unit = v.select("view_id", "lat", "lon", x.alias("_x"), y.alias("_y"), z.alias("_z"))
