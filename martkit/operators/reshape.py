@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.strings import nullcheck
+from martkit.operators.ordering import add_dense_ids
 
 
 def star(
@@ -141,12 +142,21 @@ def column_values(df: DataFrame, column: str, count_name: str = "rows", rank_nam
     """Distinct values of ``column`` (NULL included) with their row counts and frequency rank.
 
     Ranked by count descending, then value ascending with NULL last; ``max_records`` keeps the
-    top of that list. The grouped result has one row per distinct value, and only that goes
-    through the ranking window.
+    top of that list. Ranks come from range-bucket numbering, so a column with very many
+    distinct values is not ranked in one task.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    order = [F.col(count_name).desc(), F.col(column).asc_nulls_last()]
-    ranked = counts.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    dtype = dict(counts.dtypes)[column]
+    filler = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
+    keyed = counts.select(
+        column,
+        count_name,
+        (-F.col(count_name)).alias("_neg_rows"),
+        F.col(column).isNull().alias("_is_null"),
+        F.coalesce(F.col(column), filler).alias("_value"),
+    )
+    ranked = add_dense_ids(keyed, ["_neg_rows", "_is_null", "_value"], rank_name)
+    ranked = ranked.withColumn(rank_name, F.col(rank_name).cast("int"))
     if max_records is not None:
         ranked = ranked.where(F.col(rank_name) <= max_records)
     return ranked.select(column, count_name, rank_name)
