@@ -214,8 +214,8 @@ def failure_rate_by_user(headers: DataFrame) -> DataFrame:
 class RunLog:
     """Records run and step events of a job into an event table shaped like ``run_events``.
 
-    Events are buffered on the driver and appended once per run, when the run ends, so a job
-    of many runs writes one small batch per run. The headers and details above derive from
+    Events are buffered on the driver and appended when a run ends (or, for a job of many short
+    runs, when the caller flushes), so the log costs one small write per flush. The headers and details above derive from
     the table.
     """
 
@@ -253,9 +253,10 @@ class RunLog:
     def exit(self, invoke_id: str, step_id: str, status: str, metadata: str | None = None) -> None:
         self._event(invoke_id, step_id, "exit", status, metadata)
 
-    def end_run(self, invoke_id: str, status: str, metadata: str | None = None) -> None:
+    def end_run(self, invoke_id: str, status: str, metadata: str | None = None, flush: bool = True) -> None:
         self._event(invoke_id, None, "run_end", status, metadata)
-        self.flush()
+        if flush:
+            self.flush()
 
     def flush(self) -> None:
         if not self._pending:

@@ -226,9 +226,20 @@ def run_incremental_orders(
     """Keep ``table`` as the order mart by one change-detecting merge per month of arrivals.
 
     Run k takes raw rows loaded before the end of month k, recomputes the mart rows of the
-    orders touched by that month's arrivals, and merges them on ``order_id``. New orders get
-    identity values after the current maximum; updated orders keep theirs.
+    orders touched by that month's arrivals, and merges them on ``order_id``; a change to or from
+    NULL counts (payments arriving later fill amounts that were NULL). New orders get
+    identity values after the current maximum; updated orders keep theirs. The run log is
+    written once, when the job ends or fails.
     """
+    try:
+        _monthly_runs(spark, raw_orders, raw_payments, table, log)
+    finally:
+        if log:
+            log.flush()
+    return spark.table(table)
+
+
+def _monthly_runs(spark: SparkSession, raw_orders: DataFrame, raw_payments: DataFrame, table: str, log) -> None:
     start = None
     max_id = 0
     for end in _month_ends(raw_orders, raw_payments):
@@ -263,6 +274,7 @@ def run_incremental_orders(
                 "order_id",
                 managed=[ManagedColumn("id", "bigint", identity=True)],
                 identity_order=["order_id"],
+                null_safe=True,
                 check_duplicates=False,
                 identity_after=max_id,
             ).observe(top, F.max("id").alias("max_id"))
@@ -270,9 +282,8 @@ def run_incremental_orders(
         max_id = top.get["max_id"] or max_id
         if log:
             log.exit(invoke, "model.shop.orders", "success")
-            log.end_run(invoke, "success")
+            log.end_run(invoke, "success", flush=False)
         start = end
-    return spark.table(table)
 
 
 def orders_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,6 +295,19 @@ def orders_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ORDERS_MART_INCREMENTAL_SQL = (
+    ORDERS_MART_CTE
+    + """
+, first_run as (
+    select id as order_id, greatest(min(date_trunc('month', _loaded_at)), timestamp '2018-01-01') as run_month
+    from raw_orders group by id
+)
+select m.*, row_number() over (order by f.run_month, m.order_id) as id
+from orders_mart m join first_run f using (order_id)
+"""
+)
+
+
 BACKFILL_START = "2017-12-31"
 BACKFILL_STOP = "2021-01-01"
 
