@@ -111,6 +111,12 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return starts, ends, np.searchsorted(starts, at)
 
 
+def count_words(texts: pa.Array) -> pa.Array:
+    """How many words each text has."""
+    counts = [np.diff(words(data, at)[2]) for _, _, data, at in text_chunks(texts)]
+    return pa.array(np.concatenate(counts) if counts else np.zeros(0, np.int64), pa.int64())
+
+
 def owners(first: np.ndarray) -> np.ndarray:
     """The text to which each word (or line) belongs."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))

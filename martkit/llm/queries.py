@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, near_duplicates, repetition, toxicity
+from martkit.llm import bpe, language_model, mixing, near_duplicates, pivot_index, pseudonyms, repetition, sentence_spans, toxicity
 from martkit.llm.columns import stored
 
 
@@ -66,3 +66,47 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=3, alike=85)
+
+
+def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the sentence runs that an earlier document, or place, has."""
+    return sentence_spans.remove_repeated_spans(_table(spark, folder, "documents"))
+
+
+def cross_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document is like the documents labelled good than like the whole corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    good = _table(spark, folder, "labels").filter("quality = 1").select("doc_id")
+    models = language_model.matched_models(docs.join(good, "doc_id", "left_semi"), docs)
+    return language_model.score_documents(docs, models, "found").select("doc_id", "found.*")
+
+
+#: Share of each language in the mix. Sources are grouped into domains by the end of their name.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.3, "forums": 0.2}
+
+
+def with_domain(docs: DataFrame, into: str) -> DataFrame:
+    """``docs`` with a domain for every source: numbered sources take turns, those without a number are web."""
+    number = F.regexp_extract(F.coalesce("source", F.lit("")), r"(\d{1,9})$", 1)
+    number = F.when(number == "", 0).otherwise(number.try_cast("int"))
+    return docs.withColumn(into, F.element_at(F.array(*map(F.lit, DOMAIN_WEIGHTS)), 1 + number % len(DOMAIN_WEIGHTS)))
+
+
+def mixed_to_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, once or more, that make up a mix of the corpus's size with the target weights."""
+    docs = with_domain(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), "domain")
+    weights = {(d, l): a * b for d, a in DOMAIN_WEIGHTS.items() for l, b in LANGUAGE_WEIGHTS.items()}
+    mixed = mixing.mix_sources(docs, weights, ("domain", "lang", "source"))
+    return mixed.select("doc_id", "domain", "lang", "source", "mix.*")
+
+
+def documents_with_pseudonyms(spark: SparkSession, folder: str, key: str = "corpus-pseudonyms") -> DataFrame:
+    """All documents with keyed pseudonyms in place of personal data, and how many each has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, key, count="n_replaced")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors with equal labels and a cosine of 0.93 or more."""
+    return pivot_index.near_duplicate_vectors(_table(spark, folder, "embeddings"))

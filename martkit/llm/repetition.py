@@ -11,9 +11,11 @@ from martkit.llm import arrays
 from martkit.llm.columns import col
 
 #: Largest share of a text's word characters inside n-grams that repeat an earlier one, by n-gram length.
-MOST_IN_GRAMS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+MOST_IN_GRAMS = {5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
 #: Largest share of lines, and of word characters in lines, that repeat an earlier line.
 MOST_LINES, MOST_IN_LINES = 0.30, 0.20
+#: Most symbols (``#*$%&|<>``) per word.
+MOST_SYMBOLS = 0.10
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -88,6 +90,7 @@ def repetition_rules(
     most_in_grams: dict[int, float] = MOST_IN_GRAMS,
     most_lines: float = MOST_LINES,
     most_in_lines: float = MOST_IN_LINES,
+    most_symbols: float = MOST_SYMBOLS,
     least_words: int = 50,
     most_repeat_words: float = 0.5,
 ) -> DataFrame:
@@ -95,8 +98,8 @@ def repetition_rules(
 
     ``base_failed`` holds for texts under ``least_words`` words, or with more than ``most_repeat_words``
     of them inside 3-word windows found twice or more. ``kept`` is false for these and for texts with
-    too large a share of repeated lines, or of characters inside repeated lines or n-grams. A null or
-    empty text has no words and fails.
+    too large a share of repeated lines, of characters inside repeated lines or n-grams, or of symbols.
+    A null or empty text has no words and fails.
     """
     lengths = tuple(sorted(most_in_grams))
     found = docs.withColumn(into, repetition_measures(lengths)(col(text).cast("string")))
@@ -107,7 +110,7 @@ def repetition_rules(
     for k, n in enumerate(lengths):
         in_grams = in_grams | (r["dup_gram_chars"][k] > most_in_grams[n] * chars)
     repeats = in_grams | (r["dup_line_chars"] > most_in_lines * chars)
-    repeats = repeats | (r["n_dup_lines"] > most_lines * r["n_lines"])
+    repeats = repeats | (r["n_symbols"] > most_symbols * r["n_words"]) | (r["n_dup_lines"] > most_lines * r["n_lines"])
     return found.withColumn(
         into,
         r.withField("base_failed", failed).withField("kept", ~failed & ~repeats),
