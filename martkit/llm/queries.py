@@ -93,11 +93,15 @@ def with_domain(docs: DataFrame, into: str) -> DataFrame:
     return docs.withColumn(into, F.element_at(F.array(*map(F.lit, DOMAIN_WEIGHTS)), 1 + number % len(DOMAIN_WEIGHTS)))
 
 
+def mix_weights() -> dict[tuple, float]:
+    """The target weight of every language in every domain."""
+    return {(d, k): a * b for d, a in DOMAIN_WEIGHTS.items() for k, b in LANGUAGE_WEIGHTS.items()}
+
+
 def mixed_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, once or more, that make up a mix of the corpus's size with the target weights."""
     docs = with_domain(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), "domain")
-    weights = {(d, l): a * b for d, a in DOMAIN_WEIGHTS.items() for l, b in LANGUAGE_WEIGHTS.items()}
-    mixed = mixing.mix_sources(docs, weights, ("domain", "lang", "source"))
+    mixed = mixing.mix_sources(docs, mix_weights(), ("domain", "lang", "source"))
     return mixed.select("doc_id", "domain", "lang", "source", "mix.*")
 
 
