@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martkit.llm import arrays
 
 _END = "Ā"  # stands for the end of a word, after characters 0 to 255 that stand for bytes
-_MOST_WORDS = 1_000_000  # words whose tokens a worker remembers; beyond it, it starts anew
+_MOST_WORDS = 400_000  # words whose tokens a worker remembers; beyond it, it starts anew
 
 
 def _byte_names() -> dict[str, str]:
