@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, language_model, mixing, near_duplicates, pivot_index, pseudonyms, repetition, sentence_spans, toxicity
+from martkit.llm import bpe, language_model, mixing, near_duplicates, pivot_index, pseudonyms, repetition, sentence_spans, suffix_arrays, toxicity
 from martkit.llm.columns import stored
 
 
@@ -114,3 +114,11 @@ def documents_with_pseudonyms(spark: SparkSession, folder: str, key: str = "corp
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors with equal labels and a cosine of 0.93 or more."""
     return pivot_index.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier documents, and a digest of what is left."""
+    rest = suffix_arrays.remove_repeated_substrings(_table(spark, folder, "documents"))
+    return rest.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256")
+    )
