@@ -33,10 +33,12 @@ def url_path(field) -> Column:
     s = _c(field)
     for prefix in ("http://", "https://"):
         s = F.replace(s, F.lit(prefix), F.lit(""))
-    slash = F.position(F.lit("/"), s)
-    cut = F.when(slash > 0, slash).otherwise(F.position(F.lit("?"), s) - 1)
-    tail = F.when(cut <= 0, s).otherwise(s.substr(cut + 1, F.char_length(s)))
-    return F.split_part(tail, F.lit("?"), F.lit(1))
+    after_host = F.regexp_replace(s, "^[^/]*/", "")
+    return (
+        F.when(F.contains(s, F.lit("/")), F.split_part(after_host, F.lit("?"), F.lit(1)))
+        .when(F.contains(s, F.lit("?")), F.lit(""))
+        .otherwise(s)
+    )
 
 
 def url_parameter(field, name: str) -> Column:

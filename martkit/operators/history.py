@@ -9,6 +9,10 @@ number attempts, and joins of per-run summaries.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +26,13 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def resolve_runs(events: DataFrame, max_rounds: int = 32) -> DataFrame:
+def resolve_runs(events: DataFrame) -> DataFrame:
     """``(invoke_id, run_invoke_id)``: the invocation that started each invocation's run.
 
     Restart links are followed by pointer jumping, doubling the chain length covered per round,
     so a chain of length L takes about log2(L) joins. Each round's links are materialised with
-    ``checkpoint`` to keep the plan short.
+    ``checkpoint`` to keep the plan short. Raises ``ValueError`` if invocations restart each other in
+    a circle, which no chain of their number can explain.
     """
     checkpoint_root(events.sparkSession)
     links = (
@@ -35,7 +40,9 @@ def resolve_runs(events: DataFrame, max_rounds: int = 32) -> DataFrame:
         .agg(F.max("restart_id").alias("parent"))
         .select("invoke_id", F.coalesce("parent", "invoke_id").alias("root"))
     )
-    for _ in range(max_rounds):
+    resumed = links.where(F.col("invoke_id") != F.col("root")).select(F.col("invoke_id").alias("root"))
+    rounds = links.count().bit_length() + 1
+    while True:
         hop = links.select(F.col("invoke_id").alias("_via"), F.col("root").alias("_next"))
         stepped = links.join(hop, links["root"] == hop["_via"], "left").select(
             "invoke_id", F.coalesce("_next", "root").alias("root")
@@ -46,8 +53,11 @@ def resolve_runs(events: DataFrame, max_rounds: int = 32) -> DataFrame:
         )
         done = moving.limit(1).count() == 0
         links = stepped
-        if done:
+        if done and links.join(resumed, "root", "left_semi").limit(1).count() == 0:
             break
+        if done or not rounds:
+            raise ValueError("restart links form a circle")
+        rounds -= 1
     return links.select("invoke_id", F.col("root").alias("run_invoke_id"))
 
 
@@ -67,43 +77,38 @@ def step_attempts(events: DataFrame, resolved: DataFrame | None = None) -> DataF
     status, step_metadata``.
 
     Within a run and step, events are ordered by ``ts`` with an entry before an exit at the same
-    time. Each entry opens the next version; an exit closes the latest open version, and an
+    time. Each entry opens the next version; an exit closes the latest version still open, and an
     exit with no open version is ignored. A version never closed has ``status = 'entry'``.
     ``invoke_id`` is the run's first invocation.
     """
     e = (resolved if resolved is not None else with_runs(events)).where(
         F.col("step_id").isNotNull() & F.col("event").isin("entry", "exit")
     )
-    order = Window.partitionBy("run_invoke_id", "step_id").orderBy(
-        "ts", F.when(F.col("event") == "entry", 0).otherwise(1), "event_id"
-    )
-    numbered = e.withColumn(
-        "version_id", F.sum(F.when(F.col("event") == "entry", 1).otherwise(0)).over(order).cast("int")
-    )
-    entries = numbered.where(F.col("event") == "entry").select(
-        "run_invoke_id", "step_id", "version_id", F.col("ts").alias("step_start")
-    )
-    exits = (
-        numbered.where((F.col("event") == "exit") & (F.col("version_id") >= 1))
-        .groupBy("run_invoke_id", "step_id", "version_id")
-        .agg(F.min(F.struct("ts", "event_id", "status", "metadata")).alias("_x"))
-        .select(
-            "run_invoke_id",
-            "step_id",
-            "version_id",
-            F.col("_x.ts").alias("step_end"),
-            F.col("_x.status").alias("status"),
-            F.col("_x.metadata").alias("step_metadata"),
-        )
-    )
-    return entries.join(exits, ["run_invoke_id", "step_id", "version_id"], "left").select(
+    order_columns = ["ts", F.when(F.col("event") == "entry", 0).otherwise(1), "event_id"]
+    order = Window.partitionBy("run_invoke_id", "step_id").orderBy(*order_columns)
+    entry = F.col("event") == "entry"
+    open_ = F.sum(F.when(entry, 1).otherwise(-1)).over(order)
+    numbered = e.withColumns({"version_id": F.sum(F.when(entry, 1).otherwise(0)).over(order).cast("int"), "_open": open_})
+    # An exit that brings the balance to a new low has nothing to close; the lows so far are set off.
+    low = F.least(F.lit(0), F.min("_open").over(order))
+    numbered = numbered.withColumn("_low", low)
+    before = F.coalesce(F.lag("_low").over(order), F.lit(0))
+    numbered = numbered.withColumn("_idle", ~entry & (F.col("_low") < before)).where("not _idle")
+    # An entry and its exit are neighbours among the events at the same depth of open versions.
+    depth = F.col("_open") - F.col("_low") + F.when(entry, 0).otherwise(1)
+    numbered = numbered.withColumn("_depth", depth)
+    level = Window.partitionBy("run_invoke_id", "step_id", "_depth").orderBy(*order_columns)
+    closing = F.lead(F.struct("event", "ts", "status", "metadata")).over(level)
+    attempts = numbered.withColumn("_x", closing).where(entry)
+    closed = F.col("_x.event") == "exit"
+    return attempts.select(
         F.col("run_invoke_id").alias("invoke_id"),
         "step_id",
         "version_id",
-        "step_start",
-        "step_end",
-        F.coalesce("status", F.lit("entry")).alias("status"),
-        "step_metadata",
+        F.col("ts").alias("step_start"),
+        F.when(closed, F.col("_x.ts")).alias("step_end"),
+        F.when(closed, F.col("_x.status")).otherwise(F.lit("entry")).alias("status"),
+        F.when(closed, F.col("_x.metadata")).alias("step_metadata"),
     )
 
 
@@ -230,19 +235,15 @@ class RunLog:
         self.user_id = user_id
         self.restart_id = restart_id
         self._pending: list[tuple] = []
-        self._next_id = 1
+        self._last_id = 0
 
     def _event(self, invoke_id: str, step_id, event: str, status: str, metadata: str | None = None) -> None:
-        import datetime as dt
-
-        self._pending.append(
-            (self._next_id, invoke_id, self.restart_id, self.user_id, step_id, event, dt.datetime.now(), status, metadata)
-        )
-        self._next_id += 1
+        # Ids follow the clock, so that those of a resumed job never repeat those of the job it resumes.
+        self._last_id = max(self._last_id + 1, time.time_ns())
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self._pending.append((self._last_id, invoke_id, self.restart_id, self.user_id, step_id, event, now, status, metadata))
 
     def start_run(self, metadata: str | None = None) -> str:
-        import uuid
-
         invoke_id = uuid.uuid4().hex
         self._event(invoke_id, None, "run_start", "started", metadata)
         return invoke_id

@@ -3,9 +3,8 @@
 A window without ``PARTITION BY`` (or one whose partition key is hot) sends every row of that
 partition to one task. Here the ordering key is cut into value ranges instead:
 
-1. Cut points come from Spark's range partitioner over the key columns alone; one minimum per
-   range is collected, so the driver receives at most ``num_buckets`` small rows.
-2. Every row gets the bucket its key falls in, by value, so equal keys share a bucket.
+1. Spark's range partitioner deals the rows out by key.
+2. A row's partition is its bucket; equal keys share one. The rows are stored with it.
 3. Windows run within ``(bucket, partition key)``. A hot partition key spans several buckets
    and is therefore split over several tasks.
 4. A per-bucket table (one row per bucket, broadcast) carries what crosses a bucket edge: the
@@ -16,9 +15,11 @@ Key columns must not be NULL; callers turn NULL placement into explicit flag col
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.session import stored
+
 _BUCKET = "_range_bucket"
 
 
@@ -26,37 +27,14 @@ def _default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def range_cut_points(df: DataFrame, key_cols: list[str], num_buckets: int | None = None) -> list[tuple]:
-    """Ascending key tuples that split ``df`` into about ``num_buckets`` ranges of similar size."""
-    n = num_buckets or _default_buckets(df)
-    keys = df.select(*key_cols).repartitionByRange(n, *key_cols)
-    mins = (
-        keys.groupBy(F.spark_partition_id().alias("_p"))
-        .agg(F.min(F.struct(*key_cols)).alias("_m"))
-        .select("_m")
-        .collect()
-    )
-    firsts = sorted(tuple(r["_m"]) for r in mins if r["_m"] is not None)
-    return firsts[1:]
-
-
-def bucket_of(df: DataFrame, key_cols: list[str], cuts: list[tuple]) -> Column:
-    """Bucket number of each row's key: how many cut points are at or below it."""
-    types = dict(df.dtypes)
-    key = F.struct(*[F.col(c) for c in key_cols])
-    expr = None
-    for i, cut in enumerate(cuts):
-        bound = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(key_cols, cut)])
-        expr = F.when(key < bound, F.lit(i)) if expr is None else expr.when(key < bound, F.lit(i))
-    if expr is None:
-        return F.lit(0)
-    return expr.otherwise(F.lit(len(cuts)))
-
-
 def with_range_buckets(df: DataFrame, key_cols: list[str], num_buckets: int | None = None) -> DataFrame:
-    """``df`` plus an int column ``_range_bucket`` ordered like the key."""
-    cuts = range_cut_points(df, key_cols, num_buckets)
-    return df.withColumn(_BUCKET, bucket_of(df, key_cols, cuts))
+    """``df`` plus an int column ``_range_bucket`` ordered like the key; equal keys share a bucket.
+
+    Spark's range partitioner deals the rows out once. The result is stored, so that every later
+    step sees the same buckets and none deals the rows out again.
+    """
+    dealt = df.repartitionByRange(num_buckets or _default_buckets(df), *key_cols)
+    return stored(dealt.withColumn(_BUCKET, F.spark_partition_id()))
 
 
 def add_neighbours(

@@ -147,7 +147,7 @@ def column_values(df: DataFrame, column: str, count_name: str = "rows", rank_nam
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
     dtype = dict(counts.dtypes)[column]
-    filler = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
+    filler = F.lit("1970-01-01" if dtype.startswith(("date", "timestamp")) else "" if dtype == "string" else 0).cast(dtype)
     keyed = counts.select(
         column,
         count_name,

@@ -66,23 +66,41 @@ def replace_table(
 ) -> DataFrame:
     """Replace ``table`` by ``df``, which may read ``table`` itself; returns the new table.
 
-    The next state is written to ``<table>__next`` first, so a failure leaves the old table
-    intact; then the old table is dropped and the staging table renamed into its place.
+    The next state is written to ``<table>__next``; then the old table becomes ``<table>__old``, the
+    next one takes its name, and the old one is dropped. ``recover_table`` finishes a replacement
+    that was stopped at any of these steps.
     """
     spark = _spark(df)
-    staging = f"{table}__next"
+    staging, old = f"{table}__next", f"{table}__old"
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     write_table(df, staging, "overwrite", cluster_by=cluster_by, partition_by=partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def recover_table(spark: SparkSession, table: str) -> None:
+    """Finish a replacement of ``table`` that was stopped midway.
+
+    The old table is only renamed once the next one is complete, so if ``table`` is missing and both
+    others exist, the next one takes its place.
+    """
+    staging, old = f"{table}__next", f"{table}__old"
+    if not spark.catalog.tableExists(old):
+        return
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {staging if spark.catalog.tableExists(staging) else old} RENAME TO {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
-    """True if ``table`` is a table or view in the catalog."""
+    """True if ``table`` is a table or view in the catalog, after any stopped replacement is finished."""
+    recover_table(spark, table)
     return spark.catalog.tableExists(table)
 
 

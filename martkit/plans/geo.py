@@ -1,9 +1,7 @@
 """Distance jobs between shop stores and located page views.
 
-The store table is a fixed list of locations (tens of rows) that does not grow with the data.
-Its row count is checked against ``MAX_STORES`` and the list is then written into the query as
-literal values: every view row is compared with every store inside its own task, with no join
-and no shuffle, and the nearest store is the ``least`` of per-store structs.
+The map is cut into cells. For each cell only the stores that can be the nearest to some point in it are
+candidates, and a view is compared with those of its own cell, whatever the number of stores.
 """
 
 from __future__ import annotations
@@ -16,8 +14,8 @@ from pyspark.sql import functions as F
 from martkit.functions.numeric import haversine_distance
 from martkit.sources.tables import read_table
 
-# Largest store list that is inlined into the distance expressions.
-MAX_STORES = 2_000
+# Side of a map cell in degrees; the map has a fixed number of cells.
+CELL = 5
 
 
 def _located_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,57 +26,50 @@ def _located_stores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def collect_locations(stores: DataFrame, max_stores: int = MAX_STORES) -> list[tuple[int, float, float]]:
-    """``(store_id, lat, lon)`` of a store list whose size is checked first."""
-    n = stores.count()
-    if n > max_stores:
-        raise ValueError(f"{n} stores exceed the limit of {max_stores} for inlined distances")
-    return [(r["store_id"], r["lat"], r["lon"]) for r in stores.select("store_id", "lat", "lon").collect()]
+def _unit(lat: Column, lon: Column) -> list[Column]:
+    """The point on the unit sphere."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
 
 
-def _distance_to(lat: Column, lon: Column, store: tuple[int, float, float], unit: str) -> Column:
-    return haversine_distance(lat, lon, F.lit(store[1]), F.lit(store[2]), unit)
+def _chord(a: list[Column], b: list[Column]) -> Column:
+    """Straight-line distance, which orders points like the great-circle distance."""
+    return F.sqrt(sum((x - y) ** 2 for x, y in zip(a, b)))
 
 
-def nearest_store(views: DataFrame, stores: DataFrame, max_stores: int = MAX_STORES) -> DataFrame:
-    """For each located view row (repeats kept), the nearest store, smallest id on ties, and km.
+def _cell(lat: Column, lon: Column) -> list[Column]:
+    return [F.floor(lat / CELL).cast("int").alias("cell_y"), F.floor(lon / CELL).cast("int").alias("cell_x")]
 
-    Stores are ranked by the straight-line (chord) distance between points on the unit sphere,
-    which orders exactly like the great-circle distance but costs three multiply-adds per store
-    instead of four trigonometric calls; the haversine distance is then computed once, to the
-    winning store.
+
+def candidate_stores(stores: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per map cell (``cell_y, cell_x``), the stores that may be nearest to a point in it.
+
+    No point of a cell is farther from its middle than ``reach``, so a store that is more than twice
+    that farther from the middle than the closest one is nearest to none of them.
     """
-    located = collect_locations(stores, max_stores)
-    if not located:
-        raise ValueError("no located stores")
-    v = views.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    # The comparison is CPU-bound per row. When the scan yields fewer tasks than the cluster
-    # has cores (a few large files), spread the rows first; otherwise keep the scan's tasks.
-    cores = views.sparkSession.sparkContext.defaultParallelism
-    if v.rdd.getNumPartitions() < cores:
-        v = v.repartition(cores)
-    phi, lam = F.radians("lat"), F.radians("lon")
-    x, y, z = F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
-    unit = v.select("view_id", "lat", "lon", x.alias("_x"), y.alias("_y"), z.alias("_z"))
-    candidates = []
-    for store_id, slat, slon in located:
-        sp, sl = math.radians(slat), math.radians(slon)
-        sx, sy, sz = math.cos(sp) * math.cos(sl), math.cos(sp) * math.sin(sl), math.sin(sp)
-        chord2 = (F.col("_x") - sx) ** 2 + (F.col("_y") - sy) ** 2 + (F.col("_z") - sz) ** 2
-        candidates.append(
-            F.struct(
-                chord2.alias("c"),
-                F.lit(store_id).cast("bigint").alias("id"),
-                F.lit(slat).alias("slat"),
-                F.lit(slon).alias("slon"),
-            )
-        )
-    best = F.least(*candidates) if len(candidates) > 1 else candidates[0]
-    picked = unit.select("view_id", "lat", "lon", best.alias("_best"))
-    return picked.select(
+    reach = math.radians(CELL) / math.sqrt(2) * 1.001
+    middle = _unit((F.col("cell_y") + 0.5) * CELL, (F.col("cell_x") + 0.5) * CELL)
+    x, y, z = _unit(F.col("lat"), F.col("lon"))
+    all_cells = cells.agg(F.collect_set(F.struct("cell_y", "cell_x")).alias("cells"))  # as many as the map has at most
+    pairs = stores.join(F.broadcast(all_cells)).select("*", F.inline("cells")).withColumn("far", _chord(middle, [x, y, z]))
+    least = pairs.groupBy("cell_y", "cell_x").agg(F.min("far").alias("least"))
+    near = pairs.join(least, ["cell_y", "cell_x"]).where(F.col("far") <= F.col("least") + 2 * reach)
+    store = F.struct("store_id", "lat", "lon", x.alias("x"), y.alias("y"), z.alias("z"))
+    return near.groupBy("cell_y", "cell_x").agg(F.collect_list(store).alias("stores"))
+
+
+def nearest_store(views: DataFrame, stores: DataFrame) -> DataFrame:
+    """For each located view row (repeats kept), the nearest store, smallest id on ties, and km."""
+    located = views.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    located = located.select("view_id", "lat", "lon", *_cell(F.col("lat"), F.col("lon")))
+    near = candidate_stores(stores, located.select("cell_y", "cell_x").distinct())
+    here = located.join(near, ["cell_y", "cell_x"]).withColumn("here", F.struct(*[c.alias(n) for n, c in zip("xyz", _unit(F.col("lat"), F.col("lon")))]))
+    far = lambda s: _chord([s["x"], s["y"], s["z"]], [F.col("here")[n] for n in "xyz"])
+    best = F.array_min(F.transform("stores", lambda s: F.struct(far(s).alias("far"), s["store_id"].alias("store_id"), s["lat"].alias("lat"), s["lon"].alias("lon"))))
+    return here.withColumn("best", best).select(
         "view_id",
-        F.col("_best.id").alias("store_id"),
-        haversine_distance("lat", "lon", "_best.slat", "_best.slon", "km").alias("distance_km"),
+        F.col("best.store_id").alias("store_id"),
+        haversine_distance("lat", "lon", "best.lat", "best.lon", "km").alias("distance_km"),
     )
 
 
@@ -87,24 +78,15 @@ def nearest_store_per_view(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_store(read_table(spark, folder, "page_views"), _located_stores(spark, folder))
 
 
-def distance_matrix(stores: DataFrame, max_stores: int = MAX_STORES) -> DataFrame:
-    """Miles and km for every ordered pair of distinct stores.
-
-    The output is quadratic in the store count by definition, so the store list is size-checked;
-    each store row expands into its distances to the inlined list of the others.
-    """
-    located = collect_locations(stores, max_stores)
-    others = F.array(
-        *[F.struct(F.lit(s[0]).cast("bigint").alias("id"), F.lit(s[1]).alias("lat"), F.lit(s[2]).alias("lon")) for s in located]
-    )
-    expanded = stores.select(
-        F.col("store_id").alias("from_store_id"), "lat", "lon", F.explode(others).alias("_to")
-    ).where(F.col("from_store_id") != F.col("_to.id"))
-    return expanded.select(
+def distance_matrix(stores: DataFrame) -> DataFrame:
+    """Miles and km for every ordered pair of distinct stores; the output has every pair by definition."""
+    one = stores.select(F.col("store_id").alias("from_store_id"), "lat", "lon")
+    two = stores.select(F.col("store_id").alias("to_store_id"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))
+    return one.join(two, F.col("from_store_id") != F.col("to_store_id")).select(
         "from_store_id",
-        F.col("_to.id").alias("to_store_id"),
-        haversine_distance("lat", "lon", "_to.lat", "_to.lon", "mi").alias("distance_mi"),
-        haversine_distance("lat", "lon", "_to.lat", "_to.lon", "km").alias("distance_km"),
+        "to_store_id",
+        haversine_distance("lat", "lon", "to_lat", "to_lon", "mi").alias("distance_mi"),
+        haversine_distance("lat", "lon", "to_lat", "to_lon", "km").alias("distance_km"),
     )
 
 

@@ -188,6 +188,7 @@ def identity_column(spark: SparkSession, folder: str) -> DataFrame:
         "customer_id",
         managed=[ManagedColumn("id", "bigint", identity=True)],
         identity_order=["customer_id"],
+        null_safe=True,
     )
     return replace_table(merged, table)
 
@@ -239,10 +240,18 @@ def run_incremental_orders(
     return spark.table(table)
 
 
+#: Table property: arrivals before this time are merged for good.
+LOADED_UNTIL = "loaded_until"
+
+
 def _monthly_runs(spark: SparkSession, raw_orders: DataFrame, raw_payments: DataFrame, table: str, log) -> None:
-    start = None
-    max_id = 0
-    for end in _month_ends(raw_orders, raw_payments):
+    start, max_id = None, 0
+    if table_exists(spark, table):  # go on after the last month that was complete
+        max_id = spark.table(table).agg(F.max("id")).first()[0] or 0
+        mark = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(LOADED_UNTIL)
+        start = dt.datetime.fromisoformat(mark) if mark else None
+    ends = [end for end in _month_ends(raw_orders, raw_payments) if start is None or end > start]
+    for end in ends:
         invoke = log.start_run() if log else None
         if log:
             log.enter(invoke, "model.shop.orders")
@@ -283,7 +292,11 @@ def _monthly_runs(spark: SparkSession, raw_orders: DataFrame, raw_payments: Data
         if log:
             log.exit(invoke, "model.shop.orders", "success")
             log.end_run(invoke, "success", flush=False)
-        start = end
+        start, done = end, start
+        if end == ends[-1]:  # more rows of this month may come
+            end = done
+        if end is not None:
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOADED_UNTIL}' = '{end.isoformat()}')")
 
 
 def orders_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,7 +106,7 @@ def build(
                 raise RuntimeError(f"step {step} failed")
             actions[step]()
         except Exception as exc:
-            log.exit(invoke, step, "error", str(exc)[:1500])
+            log.exit(invoke, step, "error", str(exc))
             log.flush()
             raise
         log.exit(invoke, step, "success")

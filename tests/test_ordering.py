@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martkit.operators.ordering import add_dense_ids, add_neighbours, range_cut_points
+from martkit.operators.ordering import add_dense_ids, add_neighbours, with_range_buckets
 
 
 def _rows(n=3000, seed=7):
@@ -38,8 +38,8 @@ def test_global_lag_spans_buckets(spark):
 
 def test_hot_key_is_split_across_buckets(spark):
     df = spark.createDataFrame(_rows(), "id bigint, cust bigint, day int, tag string")
-    cuts = range_cut_points(df, ["cust", "day", "id"], 16)
-    assert sum(1 for c in cuts if c[0] == 1) >= 3
+    dealt = with_range_buckets(df, ["cust", "day", "id"], 16)
+    assert dealt.where("cust = 1").select("_range_bucket").distinct().count() >= 3
 
 
 def test_dense_ids_are_gapless_and_ordered(spark):
