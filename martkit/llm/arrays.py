@@ -7,7 +7,7 @@ or by the single longest text. Hashes are 64-bit polynomials over the characters
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -93,6 +93,11 @@ def text_chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int
         first = end
 
 
+def joined(parts: Iterable[pa.Array], kind: pa.DataType) -> pa.Array:
+    """One array of the parts made for each run of texts, so that Python objects exist for one run at a time."""
+    return pa.concat_arrays([pa.array([], kind), *parts])
+
+
 def spans(inside: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs where ``inside`` holds, cut where a text starts."""
     if not len(inside):

@@ -244,16 +244,18 @@ def decode(ids: Column, vocabulary) -> Column:
         entries = [(e + " ").encode() if e else b"" for e in _vocabulary(vocabulary.value).entries] + [b""]
         table = np.frombuffer(b"".join(entries), np.uint8)
         offsets = np.r_[0, np.cumsum([len(e) for e in entries])]
-        out = []
         values = tokens.values.to_numpy(zero_copy_only=False)
         ends = np.asarray(tokens.offsets)
-        for k in range(len(tokens)):
+
+        def text(k: int) -> bytes:
             some = values[ends[k] : ends[k + 1]]
             some = np.where((some < 0) | (some >= len(entries)), len(entries) - 1, some).astype(np.int64)
             sizes = offsets[some + 1] - offsets[some]
             upto = np.cumsum(sizes)
             where = np.repeat(offsets[some] - upto + sizes, sizes) + np.arange(sizes.sum())
-            out.append(table[where].tobytes()[:-1])
-        return pa.array(out, pa.binary()).cast(pa.string())
+            return table[where].tobytes()[:-1]
+
+        runs = (range(k, min(k + 200, len(tokens))) for k in range(0, len(tokens), 200))
+        return arrays.joined((pa.array(map(text, run), pa.binary()).cast(pa.string()) for run in runs), pa.string())
 
     return texts(ids)

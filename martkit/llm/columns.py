@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.session import checkpoint_root
-
 
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
@@ -21,14 +17,3 @@ def fresh(df: DataFrame, name: str) -> str:
 def col(name: str) -> Column:
     """A column by its exact name, dots and all."""
     return F.col("`" + name.replace("`", "``") + "`")
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder, free of its lineage.
-
-    Later steps read the files, so a lost executor costs only its own tasks. The files stay until the
-    folder is cleaned, like Spark's own checkpoints.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -58,7 +58,8 @@ def budgets(leaves: Mapping[tuple, tuple[float, float]], total: float) -> dict[t
         for k, c in node.children.items():
             deal(c, (*path, k), given.get(k, 0.0))
 
-    deal(root, (), total)
+    if leaves:
+        deal(root, (), total)
     return out
 
 

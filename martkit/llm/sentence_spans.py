@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm import arrays
-from martkit.llm.columns import col, stored
+from martkit.llm.columns import col
+from martkit.session import stored
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -61,9 +62,10 @@ def run_hashes(length: int, least_words: int):
 def _without(length: int):
     @F.arrow_udf("struct<text: string, n_sentences: int, n_removed: int>")
     def rest(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        out = []
-        runs = runs.to_pylist()
+        kind = pa.struct([("text", pa.string()), ("n_sentences", pa.int32()), ("n_removed", pa.int32())])
+        runs, parts = runs.to_pylist(), []
         for first, _, data, at in arrays.text_chunks(texts):
+            out = []
             starts, ends, _, _, _ = _sentences(data, at)
             begins = np.searchsorted(starts, at)
             for k in range(len(at) - 1):
@@ -75,7 +77,8 @@ def _without(length: int):
                 if gone.any():
                     text = text[~np.repeat(gone, (ends - starts)[a:b])]
                 out.append({"text": text.tobytes().decode(), "n_sentences": int(b - a), "n_removed": int(gone.sum())})
-        return pa.array(out, pa.struct([("text", pa.string()), ("n_sentences", pa.int32()), ("n_removed", pa.int32())]))
+            parts.append(pa.array(out, kind))
+        return arrays.joined(parts, kind)
 
     return rest
 

@@ -8,6 +8,8 @@ also start in a document with a smaller id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm import arrays
-from martkit.llm.columns import col, stored
+from martkit.llm.columns import col
+from martkit.session import stored
 
 WINDOW, GRAM = 50, 20
 _REACH = WINDOW - GRAM  # how far before an anchor the strings begin that it stands for
@@ -170,15 +173,16 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at].view(np.int64)
 
 
-def _texts(texts: pa.Array):
-    for first, end, data, at in arrays.text_chunks(texts):
-        for k in range(end - first):
-            yield first + k, data[at[k] : at[k + 1]]
+def _each(texts: pa.Array, make: Callable[[int, np.ndarray], object], kind: pa.DataType) -> pa.Array:
+    """What ``make`` gives for each text's number and bytes."""
+    runs = arrays.text_chunks(texts)
+    parts = ([make(first + k, data[at[k] : at[k + 1]]) for k in range(end - first)] for first, end, data, at in runs)
+    return arrays.joined((pa.array(part, kind) for part in parts), kind)
 
 
 def anchor_hashes(texts: pa.Array) -> pa.Array:
     """The distinct anchors of each text."""
-    return pa.array([np.unique(_anchors(data)[1]) for _, data in _texts(texts)], pa.list_(pa.int64()))
+    return _each(texts, lambda _, data: np.unique(_anchors(data)[1]), pa.list_(pa.int64()))
 
 
 _AROUND = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("around", pa.binary())])
@@ -186,17 +190,16 @@ _AROUND = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("around", p
 
 def surroundings(texts: pa.Array, shared: pa.Array) -> pa.Array:
     """The text around those anchors that are ``shared``: all strings of WINDOW bytes that hold them."""
-    out = []
-    for k, data in _texts(texts):
+
+    def found(k: int, data: np.ndarray) -> list[dict]:
         at, hashes = _anchors(data)
         keep = np.isin(hashes, shared[k].values.to_numpy())
-        out.append(
-            [
-                {"anchor": h, "start": (a := max(p - _REACH, 0)), "around": data[a : p + WINDOW].tobytes()}
-                for p, h in zip(at[keep].tolist(), hashes[keep].tolist())
-            ]
-        )
-    return pa.array(out, pa.list_(_AROUND))
+        return [
+            {"anchor": h, "start": (a := max(p - _REACH, 0)), "around": data[a : p + WINDOW].tobytes()}
+            for p, h in zip(at[keep].tolist(), hashes[keep].tolist())
+        ]
+
+    return _each(texts, found, pa.list_(_AROUND))
 
 
 _REST = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(pa.list_(pa.int64())), "rest": pa.binary()}
@@ -204,8 +207,9 @@ _REST = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(pa.li
 
 def remaining(texts: pa.Array, found: pa.Array) -> pa.Array:
     """Each text without the strings found, as bytes, and the removed spans as starts and ends."""
-    found, out = found.to_pylist(), []
-    for k, data in _texts(texts):
+    found = found.to_pylist()
+
+    def rest(k: int, data: np.ndarray) -> dict:
         step = np.zeros(len(data) + WINDOW + 1, np.int64)
         for x in found[k] or ():
             starts = x["start"] + np.flatnonzero((x["bits"] >> np.arange(_REACH + 1)) & 1)
@@ -214,8 +218,9 @@ def remaining(texts: pa.Array, found: pa.Array) -> pa.Array:
             np.add.at(step, starts + WINDOW, -1)
         gone = np.cumsum(step)[: len(data)] > 0
         a, b = arrays.spans(gone, np.array([0, len(data)]))
-        out.append({"n_bytes": len(data), "n_removed": int(gone.sum()), "spans": np.stack([a, b], 1).tolist(), "rest": data[~gone].tobytes()})
-    return pa.array(out, pa.struct(list(_REST.items())))
+        return {"n_bytes": len(data), "n_removed": int(gone.sum()), "spans": np.stack([a, b], 1).tolist(), "rest": data[~gone].tobytes()}
+
+    return _each(texts, rest, pa.struct(list(_REST.items())))
 
 
 def remove_repeated_substrings(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ WINDOW = 8  # words on either side in which quotation marks are sought
 _QUOTES = [ord(c) for c in "\"“”„«»‘’"]
 _EXACT, _FUZZY = 1, 2
 _WORD = regex.compile(r"[\p{L}\p{N}]+")
-_MOST_WORDS = 1_000_000  # words whose match a worker remembers
+_MOST_WORDS = 300_000  # words whose match a worker remembers
 
 
 @dataclass(frozen=True)
@@ -139,12 +139,14 @@ def learn_lexicon(
 
     @F.arrow_udf("struct<sketch: long, terms: array<string>>")
     def terms(texts: pa.Array) -> pa.Array:
-        out = []
-        for t in texts.to_pylist():
+        def found(t: str | None) -> dict:
             words = {w for w in _WORD.findall(arrays.lowered(t or "")) if 2 < len(w) <= 64}
             sketch = min((zlib.crc32(w.encode()) for w in words), default=0)
-            out.append({"sketch": sketch, "terms": [*words, *{w[:n] + "*" for w in words for n in STEMS if len(w) > n}]})
-        return pa.array(out, pa.struct([("sketch", pa.int64()), ("terms", pa.list_(pa.string()))]))
+            return {"sketch": sketch, "terms": [*words, *{w[:n] + "*" for w in words for n in STEMS if len(w) > n}]}
+
+        kind = pa.struct([("sketch", pa.int64()), ("terms", pa.list_(pa.string()))])
+        runs = (texts[first:end].to_pylist() for first, end, _, _ in arrays.text_chunks(texts))
+        return arrays.joined((pa.array(map(found, run), kind) for run in runs), kind)
 
     toxic = examples.filter(col(label) == 1).count()
     counts = (
