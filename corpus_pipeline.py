@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import bpe, mixing, near_duplicates, pseudonyms, queries, toxicity
-from martkit.llm.columns import fresh, stored
+from martkit.llm.columns import fresh
+from martkit.session import stored
 
 TOXIC = 0.3  # documents with this score or more are rejected
 PSEUDONYM_KEY = "corpus-pseudonyms"
