@@ -190,16 +190,32 @@ _AROUND = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("around", p
 
 def surroundings(texts: pa.Array, shared: pa.Array) -> pa.Array:
     """The text around those anchors that are ``shared``: all strings of WINDOW bytes that hold them."""
-
-    def found(k: int, data: np.ndarray) -> list[dict]:
-        at, hashes = _anchors(data)
-        keep = np.isin(hashes, shared[k].values.to_numpy())
-        return [
-            {"anchor": h, "start": (a := max(p - _REACH, 0)), "around": data[a : p + WINDOW].tobytes()}
-            for p, h in zip(at[keep].tolist(), hashes[keep].tolist())
-        ]
-
-    return _each(texts, found, pa.list_(_AROUND))
+    return arrays.joined(
+        (_around(data, at, shared[first:end]) for first, end, data, at in arrays.text_chunks(texts)), pa.list_(_AROUND)
+    )
+
+
+def _around(data: np.ndarray, at: np.ndarray, shared: pa.Array) -> pa.Array:
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in range(len(at) - 1):
+        place, own = _anchors(data[at[k] : at[k + 1]])
+        keep = np.isin(own, shared[k].values.to_numpy())
+        places.append(place[keep])
+        hashes.append(own[keep])
+    sizes = np.array([len(p) for p in places])
+    place, text = np.concatenate(places), np.repeat(np.arange(len(at) - 1), sizes[1:])
+    start, size = np.maximum(place - _REACH, 0), np.diff(at)[text]
+    length = np.minimum(place + WINDOW, size) - start
+    # Each row of the view holds the longest surrounding that can start there.
+    longest = _REACH + WINDOW
+    view = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(longest, np.uint8)), longest)
+    around = view[at[text] + start][np.arange(longest) < length[:, None]]
+    edges = np.append(0, np.cumsum(length)).astype(np.int32)
+    around = pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(edges), pa.py_buffer(around)])
+    rows = [pa.array(np.concatenate(hashes)), pa.array(start.astype(np.int32)), around]
+    return pa.ListArray.from_arrays(
+        pa.array(np.cumsum(sizes).astype(np.int32)), pa.StructArray.from_arrays(rows, fields=list(_AROUND))
+    )
 
 
 _REST = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(pa.list_(pa.int64())), "rest": pa.binary()}
@@ -207,16 +223,14 @@ _REST = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(pa.li
 
 def remaining(texts: pa.Array, found: pa.Array) -> pa.Array:
     """Each text without the strings found, as bytes, and the removed spans as starts and ends."""
-    found = found.to_pylist()
 
     def rest(k: int, data: np.ndarray) -> dict:
-        step = np.zeros(len(data) + WINDOW + 1, np.int64)
-        for x in found[k] or ():
-            starts = x["start"] + np.flatnonzero((x["bits"] >> np.arange(_REACH + 1)) & 1)
-            starts = starts[starts + WINDOW <= len(data)]
-            np.add.at(step, starts, 1)
-            np.add.at(step, starts + WINDOW, -1)
-        gone = np.cumsum(step)[: len(data)] > 0
+        gone = np.zeros(len(data), bool)
+        if found[k].is_valid:
+            start, bits = (found[k].values.field(name).to_numpy() for name in ("start", "bits"))
+            row, number = np.nonzero((bits[:, None] >> np.arange(_REACH + 1)) & 1)
+            starts = start[row] + number
+            gone = arrays.covered(starts[starts + WINDOW <= len(data)], WINDOW, len(data))
         a, b = arrays.spans(gone, np.array([0, len(data)]))
         return {"n_bytes": len(data), "n_removed": int(gone.sum()), "spans": np.stack([a, b], 1).tolist(), "rest": data[~gone].tobytes()}
 
