@@ -63,5 +63,5 @@ def stored(df: DataFrame) -> DataFrame:
     folder is cleaned, like Spark's own checkpoints.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
