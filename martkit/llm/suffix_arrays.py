@@ -248,10 +248,10 @@ def remove_repeated_substrings(docs: DataFrame, id: str = "doc_id", text: str =
     docs = docs.select(col(id).cast("long").alias("id"), F.coalesce(col(text).cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
     known = docs.filter("id is not null")
-    # Dealt out once by anchor; the table of shared anchors and its use read the same shuffle.
-    pairs = known.select("id", "row", F.explode(F.arrow_udf(anchor_hashes, "array<long>")("text")).alias("anchor"))
+    # Dealt out once by anchor: both uses need the same two columns, so they read the same shuffle.
+    pairs = known.select("row", F.explode(F.arrow_udf(anchor_hashes, "array<long>")("text")).alias("anchor"))
     pairs = pairs.repartition("anchor")
-    shared = pairs.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("anchor")
+    shared = pairs.groupBy("anchor").agg(F.min("row").alias("a"), F.max("row").alias("b")).filter("a < b").select("anchor")
     wanted = pairs.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
     around = F.arrow_udf(surroundings, "array<struct<anchor: long, start: int, around: binary>>")
     places = known.join(wanted, "row").select("id", "row", F.inline(around("text", "anchors")))
