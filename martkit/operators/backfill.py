@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +70,9 @@ class SliceResult:
     rows_inserted: int
 
 
+SLICE_COLUMNS = "index int, lower timestamp_ntz, upper timestamp_ntz, rows_inserted bigint"
+
+
 def insert_by_period(
     spark: SparkSession,
     source: DataFrame,
@@ -82,13 +85,15 @@ def insert_by_period(
     full_refresh: bool = False,
     target_timestamp_field: str | None = None,
     max_slices: int | None = None,
+    slices_table: str | None = None,
 ) -> list[SliceResult]:
     """Backfill ``target_table`` with ``model(source restricted to one slice)``, slice by slice.
 
     Each slice is appended and committed on its own; its inserted rows are counted during the
     write itself (an ``Observation``), so a slice costs one job. A rerun resumes after the target's latest ``target_timestamp_field`` (default
     ``timestamp_field``). ``full_refresh`` empties the target first. ``max_slices`` stops after
-    that many slices, leaving the rest for a later run.
+    that many slices, leaving the rest for a later run. ``slices_table`` names a table to which the slices
+    of this run are added when it ends or fails, each with its edges and inserted rows.
     """
     target_ts = target_timestamp_field or timestamp_field
     if full_refresh and table_exists(spark, target_table):
@@ -102,7 +107,17 @@ def insert_by_period(
         .orderBy("id")
         .collect()
     )
-    results = []
+    results: list[SliceResult] = []
+    try:
+        _insert_slices(spark, edges, source, model, target_table, timestamp_field, start, stop, period, max_slices, results)
+    finally:
+        if slices_table and results:
+            rows = spark.createDataFrame([astuple(r) for r in results], SLICE_COLUMNS)
+            rows.coalesce(1).write.mode("append").format("parquet").saveAsTable(slices_table)
+    return results
+
+
+def _insert_slices(spark, edges, source, model, target_table, timestamp_field, start, stop, period, max_slices, results) -> None:
     for edge in edges:
         if max_slices is not None and len(results) >= max_slices:
             break
@@ -115,4 +130,3 @@ def insert_by_period(
         else:
             rows.select(*spark.table(target_table).columns).write.mode("append").insertInto(target_table)
         results.append(SliceResult(i, edge["lo"], edge["hi"], int(counter.get["rows"])))
-    return results

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.strings import nullcheck
@@ -160,3 +160,35 @@ def column_values(df: DataFrame, column: str, count_name: str = "rows", rank_nam
     if max_records is not None:
         ranked = ranked.where(F.col(rank_name) <= max_records)
     return ranked.select(column, count_name, rank_name)
+
+
+def ordered_values(
+    spark: SparkSession,
+    df: DataFrame | None,
+    column: str,
+    order_by: Column | None = None,
+    descending: bool = False,
+    default: tuple[str, ...] = (),
+) -> DataFrame:
+    """Distinct values of ``column`` as text, with their ``rank`` in a chosen order.
+
+    ``order_by`` is an aggregate over each value's rows; values without one come last, and ties go by
+    value, NULL last. Without ``order_by``, values are in their own order. ``default`` stands in for a
+    missing (``None``) or empty table.
+    """
+    if df is None or df.isEmpty():
+        return spark.createDataFrame([(k, v) for k, v in enumerate(default, 1)], "rank int, value string")
+    by = F.lit(0) if order_by is None else order_by
+    found = df.groupBy(F.col(column).alias("_value")).agg(F.max(by) if order_by is None else by)
+    found = found.toDF("_value", "_by")
+    dtype = dict(found.dtypes)["_value"]
+    filler = F.lit("1970-01-01" if dtype.startswith(("date", "timestamp")) else "" if dtype == "string" else 0).cast(dtype)
+    keyed = found.select(
+        F.col("_by").isNull().alias("_last"),
+        F.coalesce(-F.col("_by") if descending else F.col("_by"), F.lit(0)).alias("_place"),
+        F.col("_value").isNull().alias("_is_null"),
+        F.coalesce("_value", filler).alias("_key"),
+        F.col("_value").cast("string").alias("value"),
+    )
+    ranked = add_dense_ids(keyed, ["_last", "_place", "_is_null", "_key"], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "value")

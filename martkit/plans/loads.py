@@ -338,12 +338,16 @@ def _dated_orders_mart(spark: SparkSession, folder: str, database: str) -> DataF
 
 
 def orders_backfill_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily order totals backfilled one committed week at a time, resumable after a stop."""
+    """Daily order totals backfilled one committed week at a time, resumable after a stop.
+
+    Table ``daily_orders_slices`` records the rows inserted per week.
+    """
     database = run_database(spark, "shop")
     source = _dated_orders_mart(spark, folder, database)
     table = f"{database}.daily_orders"
     insert_by_period(
-        spark, source, daily_order_totals, table, "order_date", BACKFILL_START, BACKFILL_STOP, "week"
+        spark, source, daily_order_totals, table, "order_date", BACKFILL_START, BACKFILL_STOP, "week",
+        slices_table=f"{table}_slices",
     )
     return spark.table(table)
 

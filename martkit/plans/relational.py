@@ -14,7 +14,8 @@ from martkit.operators.dedupe import latest_with_history
 from martkit.operators.loads import rows_touched
 from martkit.operators.ordering import add_neighbours
 from martkit.operators.reshape import column_values as _column_values
-from martkit.operators.reshape import group_by_first, pivot_columns, slugify, star, unpivot
+from martkit.operators.reshape import group_by_first, ordered_values, pivot_columns, slugify, star, unpivot
+from martkit.operators.storage import write_table
 from martkit.plans.marts import (
     STAGED_CTES,
     CUSTOMERS_MART_CTE,
@@ -24,10 +25,11 @@ from martkit.plans.marts import (
     orders_mart_from,
 )
 from martkit.plans.staging import MONEY, staged_orders, staged_payments
+from martkit.session import run_database
 from martkit.sources.generators import date_spine as _date_spine
 from martkit.sources.generators import generate_series as _generate_series
-from martkit.sources.relations import find_tables, find_tables_by_prefix, union_tables
-from martkit.sources.tables import read_table, register_tables
+from martkit.sources.relations import like_prefix, names_like, union_relations
+from martkit.sources.tables import read_table, table_names
 
 SHARDS = ["shop_events_2018_01", "shop_events_2018_02", "shop_events_2018_03"]
 
@@ -114,6 +116,39 @@ where l.rn = 1
 """
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state that the feed delivered for an order, with the time span in which it was current.
+
+    A delivery that repeats the state before it opens no version; a state that comes back is a new one.
+    """
+    by_load = Window.partitionBy("id").orderBy("_loaded_at")
+    state = F.struct("user_id", "order_date", "status")
+    o = read_table(spark, folder, "raw_orders").distinct()
+    opened = o.withColumn("_opens", ~F.lag(state).over(by_load).eqNullSafe(state)).where("_opens")
+    return opened.select(
+        F.col("id").alias("order_id"),
+        F.row_number().over(by_load).alias("version"),
+        F.col("user_id").alias("customer_id"),
+        "order_date",
+        "status",
+        F.col("_loaded_at").alias("valid_from"),
+        F.lead("_loaded_at").over(by_load).alias("valid_to"),
+    )
+
+
+ORDER_HISTORY_SQL = """
+with d as (
+    select *, lag(_loaded_at) over w as before, lag(user_id) over w as u, lag(order_date) over w as o, lag(status) over w as s
+    from (select distinct * from raw_orders) window w as (partition by id order by _loaded_at)
+)
+select id as order_id, cast(row_number() over w as int) as version, user_id as customer_id, order_date, status,
+    _loaded_at as valid_from, lead(_loaded_at) over w as valid_to
+from d
+where before is null or u is distinct from user_id or o is distinct from order_date or s is distinct from status
+window w as (partition by id order by _loaded_at)
+"""
+
+
 def _shard(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -153,9 +188,8 @@ INTERSECT_DISTINCT_SQL = "select user_id from shop_events_2018_01 intersect sele
 
 def union_shards_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """App-event shards found by a case-insensitive name pattern, unioned by column name."""
-    register_tables(spark, folder, SHARDS)
-    names = find_tables(spark, "SHOP_EVENTS_2018_%")
-    return union_tables(spark, names, source_column_name="_source_relation")
+    names = names_like(table_names(spark, folder), "shop_events_2018_%")
+    return union_relations([(n, read_table(spark, folder, n)) for n in names])
 
 
 _UNION_SHARDS_SQL = """
@@ -176,9 +210,8 @@ select 'shop_events_2018_02', event_at,
 
 def union_shards_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """App-event shards sharing a name prefix, minus an excluded shard, unioned by column name."""
-    register_tables(spark, folder, SHARDS)
-    names = find_tables_by_prefix(spark, "shop_events_2018_", exclude="shop_events_2018_02")
-    return union_tables(spark, names, source_column_name="_source_relation")
+    names = names_like(table_names(spark, folder), like_prefix("shop_events_2018_"), exclude="shop_events_2018_02")
+    return union_relations([(n, read_table(spark, folder, n)) for n in names])
 
 
 UNION_SHARDS_BY_PREFIX_SQL = _UNION_SHARDS_SQL.format(middle="")
@@ -347,6 +380,34 @@ from (select payment_method, count(*) as rows from raw_payments group by payment
 """
 
 
+def column_values_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Value lists that drive generated columns: payment methods by amount, order dates, and a default.
+
+    The last list asks for a table that the shop does not have, so its default stands in.
+    """
+    tables = set(table_names(spark, folder))
+
+    def listed(name: str, table: str, column: str, default: tuple[str, ...] = (), **order) -> DataFrame:
+        df = read_table(spark, folder, table) if table in tables else None
+        return ordered_values(spark, df, column, default=default, **order).select(F.lit(name).alias("list_name"), "rank", "value")
+
+    by_amount = listed("methods_by_amount", "raw_payments", "payment_method", order_by=F.sum("amount"), descending=True)
+    dates = listed("order_dates", "raw_orders", "order_date")
+    return by_amount.union(dates).union(listed("missing_table", "discontinued_products", "product", ("y", "z")))
+
+
+COLUMN_VALUES_ORDERED_SQL = """
+select 'methods_by_amount' as list_name,
+    cast(row_number() over (order by sum(amount) desc nulls last, payment_method nulls last) as int) as rank, payment_method as value
+from raw_payments group by payment_method
+union all
+select 'order_dates', cast(row_number() over (order by order_date nulls last) as int), cast(order_date as varchar)
+from (select distinct order_date from raw_orders)
+union all
+select * from (values ('missing_table', 1, 'y'), ('missing_table', 2, 'z'))
+"""
+
+
 def top_customers_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 customers with the highest lifetime value, with their position."""
     m = customers_mart_from(spark, folder).where(F.col("customer_lifetime_value").isNotNull())
@@ -367,11 +428,13 @@ order by customer_lifetime_value desc, customer_id limit 100
 
 
 def sorted_order_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Order mart rows in a total order: customer, then date (NULLs last), then order id."""
-    m = orders_mart_from(spark, folder)
-    return m.select("order_id", "customer_id", "order_date", "status", "amount").orderBy(
-        F.col("customer_id").asc_nulls_last(), F.col("order_date").asc_nulls_last(), F.col("order_id").asc()
-    )
+    """Order mart rows in a total order: customer, then date (NULLs last), then order id.
+
+    The export is stored as table ``order_export`` with files and rows in that order.
+    """
+    order = [F.col("customer_id").asc_nulls_last(), F.col("order_date").asc_nulls_last(), F.col("order_id").asc()]
+    m = orders_mart_from(spark, folder).select("order_id", "customer_id", "order_date", "status", "amount")
+    return write_table(m.orderBy(*order), f"{run_database(spark, 'shop')}.order_export").orderBy(*order)
 
 
 SORTED_ORDER_EXPORT_SQL = (

@@ -118,3 +118,36 @@ select s.customer_id, c.covered_days, count(*) as periods
 from s join (select customer_id, count(distinct day) as covered_days from d group by customer_id) c using (customer_id)
 group by s.customer_id, c.covered_days
 """
+
+
+def page_view_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of signed-in customers: views of one day with less than 30 minutes between neighbours.
+
+    Windows cover one customer's day, so the guest account's views are spread over its days.
+    """
+    v = read_table(spark, folder, "page_views").where(F.col("customer_id").isNotNull())
+    v = v.select("view_id", "customer_id", "viewed_at", F.to_date("viewed_at").alias("view_day")).dropDuplicates(["view_id"])
+    in_day = Window.partitionBy("customer_id", "view_day").orderBy("viewed_at")
+    before = F.lag("viewed_at").over(in_day)
+    starts = before.isNull() | (F.col("viewed_at") >= before + F.expr("interval 30 minutes"))
+    v = v.withColumn("_starts", starts.cast("int"))
+    v = v.withColumn("session_no", F.sum("_starts").over(in_day).cast("int"))
+    return v.groupBy("customer_id", "view_day", "session_no").agg(
+        F.min("viewed_at").alias("started_at"), F.max("viewed_at").alias("ended_at"), F.count(F.lit(1)).alias("views")
+    )
+
+
+PAGE_VIEW_SESSIONS_SQL = """
+with v as (
+    select distinct view_id, customer_id, viewed_at, cast(viewed_at as date) as view_day
+    from page_views where customer_id is not null
+), s as (
+    select *, coalesce(viewed_at - lag(viewed_at) over w >= interval 30 minutes, true) as starts
+    from v window w as (partition by customer_id, view_day order by viewed_at, view_id)
+), n as (
+    select *, sum(starts::int) over (partition by customer_id, view_day order by viewed_at, view_id) as session_no from s
+)
+select customer_id, view_day, cast(session_no as int) as session_no, min(viewed_at) as started_at,
+    max(viewed_at) as ended_at, count(*) as views
+from n group by all
+"""

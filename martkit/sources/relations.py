@@ -21,6 +21,17 @@ def like_to_regex(pattern: str) -> re.Pattern:
     return re.compile("^" + "".join(parts) + "$", re.IGNORECASE)
 
 
+def like_prefix(prefix: str) -> str:
+    """The pattern of names that start with ``prefix``."""
+    return f"{prefix}%"
+
+
+def names_like(names: list[str], pattern: str, exclude: str = "") -> list[str]:
+    """Those of ``names`` that match ``pattern`` and not ``exclude`` (case-insensitive ``LIKE``)."""
+    wanted, unwanted = like_to_regex(pattern), like_to_regex(exclude)
+    return [n for n in names if wanted.match(n) and not unwanted.match(n)]
+
+
 def find_tables(spark: SparkSession, table_pattern: str, schema_pattern: str = "%", exclude: str = "") -> list[str]:
     """Names of catalog tables and views matching the patterns (case-insensitive ``LIKE``).
 

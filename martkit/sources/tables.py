@@ -10,7 +10,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def register_tables(spark: SparkSession, folder: str, names: list[str]) -> None:
-    """Register each table of ``folder`` as a temporary view under its own name."""
-    for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the Parquet tables in ``folder``, sorted; the folder may be on any storage that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in files]
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))

@@ -31,7 +31,8 @@ def test_backfill_stop_resume_and_refresh(spark):
     db = run_database(spark, "test")
     table = f"{db}.daily"
     src = _orders(spark)
-    first = insert_by_period(spark, src, daily_order_totals, table, "order_date", "2017-12-31", "2018-07-01", "week", max_slices=4)
+    first = insert_by_period(spark, src, daily_order_totals, table, "order_date", "2017-12-31", "2018-07-01", "week", max_slices=4, slices_table=f"{db}.slices")
+    assert spark.table(f"{db}.slices").count() == 4
     assert len(first) == 4 and sum(s.rows_inserted for s in first) == spark.table(table).count()
     rest = insert_by_period(spark, src, daily_order_totals, table, "order_date", "2017-12-31", "2018-07-01", "week")
     assert rest and rest[0].lower >= first[-1].lower
