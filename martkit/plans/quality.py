@@ -246,7 +246,7 @@ with s as (
 ), f as (
     select subscription_id, customer_id,
         coalesce(not (valid_from < valid_to), true) as lower_not_below_upper,
-        case when rn = n then false else coalesce(valid_to > next_from, false) end as overlaps_next
+        case when rn = n then false else coalesce(valid_to > next_from, true) end as overlaps_next
     from w
 )
 select * from f where lower_not_below_upper or overlaps_next

@@ -101,7 +101,7 @@ def test_mutually_exclusive_ranges(spark):
         df, "lo", "hi", ["cust"], open_upper="9999-12-31", tiebreak=["sid"], keep=["sid"]
     )
     got = {r["sid"]: (r["lower_not_below_upper"], r["overlaps_next"]) for r in out.collect()}
-    assert got == {2: (False, True), 5: (True, False), 6: (True, False)}
+    assert got == {2: (False, True), 5: (True, True), 6: (True, False)}
     assert checks.check_assert_equal(
         spark.createDataFrame([("a", "a"), ("a", "b"), (None, "b")], "x string, y string"), "x", "y"
     ).count() == 1
