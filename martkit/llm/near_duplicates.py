@@ -3,8 +3,10 @@
 A text's registers are minima of hashes of its word shingles, truncated to exponentially spaced values.
 They merge by maximum and agree the more often, the more alike two sets are. Texts that agree on a whole
 band of registers meet one member of that band; the likelihood of both sketches tells pairs that may be
-alike from chance meetings. The groups so found are compared on their full shingle sets in blocks of
-bounded size, which give a spanning forest of links, never all pairs.
+alike from chance meetings. Members of a band that this leaves in different groups meet each other too, so
+texts that only share a template with the first member still find their copies. The groups so found are
+compared on their full shingle sets in blocks of bounded size, which give a spanning forest of links,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from martkit.session import stored
 REGISTERS, BAND = 100, 5
 SPACING = 1.01  # ratio of neighbouring register values
 BLOCK_TEXTS, BLOCK_BYTES = 400, 8 << 20
+BLOCK_SKETCHES = 1000
 MAYBE = 0.5  # estimated similarity from which texts go to the same group
 
 
@@ -119,6 +122,47 @@ def likely_similarity(r1: pa.Array, n1: pa.Array, r2: pa.Array, n2: pa.Array) ->
     return pa.array(j[np.arange(len(j)), fit.argmax(1)])
 
 
+def _sketch_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between the guests of a block and its other groups, where enough registers agree."""
+    rows = np.frombuffer(b"".join(block["registers"]), np.uint16).reshape(-1, REGISTERS)
+    keys, guest = block["component"].to_numpy(), block["guest"].to_numpy()
+    root = pd.factorize(block["component"].map(bytes))[0]
+    hosts, out = np.flatnonzero(~guest), []
+    for x in np.flatnonzero(guest):
+        others = hosts[root[hosts] != root[x]]
+        for y in others[(rows[others] == rows[x]).sum(1) >= MAYBE * REGISTERS]:
+            if root[y] != root[x]:
+                root[root == root[y]] = root[x]
+                out.append((keys[x], keys[y]))
+    return pd.DataFrame(out, columns=["a", "b"])
+
+
+def _links_within_bands(banded: DataFrame, heads: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between groups whose members share a band but not its head's group.
+
+    All members of a band but the largest group's visit every block of it. The head has met everyone.
+    """
+    rest = banded.join(heads.filter("n > 2"), "band").filter("key != head").select("band", "key")
+    rest = rest.join(groups.withColumnRenamed("node", "key"), "key", "left")
+    rest = stored(rest.withColumn("component", F.coalesce("component", "key")))
+    sizes = rest.groupBy("band", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
+    split = sizes.filter("n > largest.n").select(
+        "band",
+        F.col("largest.component").alias("largest"),
+        F.ceil(F.col("n") / BLOCK_SKETCHES).alias("blocks"),
+        F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_SKETCHES).alias("tours"),
+    )
+    rest = rest.join(split, "band").join(sets.select("key", "registers"), "key")
+    rest = rest.withColumns({"home": F.pmod(F.xxhash64("key"), "blocks"), "tour": F.pmod(F.xxhash64("key", F.lit(1)), "tours")})
+    cell = lambda home, tour, guest: F.struct(home.alias("home"), tour.alias("tour"), F.lit(guest).alias("guest"))
+    hosts = F.transform(F.sequence(F.lit(0), F.col("tours") - 1), lambda t: cell(F.col("home"), t, False))
+    guests = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: cell(b, F.col("tour"), True))
+    cells = F.when(F.col("component") == F.col("largest"), hosts).otherwise(F.concat(hosts, guests))
+    visits = rest.select("band", "component", "registers", F.inline(cells))
+    return visits.groupBy("band", "home", "tour").applyInPandas(_sketch_links, "a binary, b binary")
+
+
 def _exact_links(words: int, alike: int):
     """Links inside one block, as a spanning forest: pairs of texts of which at least ``alike`` percent of
     the joint shingles are shared. Texts that already share a component aren't compared for its sake."""
@@ -177,7 +221,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("registers").alias("registers"), F.first("bands").alias("bands"))
     )
 
-    # Groups of sets that may be alike: each set meets the first member of each of its bands.
+    # Groups of sets that may be alike: each set meets the first member of each of its bands, then those
+    # of its bands' other members that are in other groups.
     banded = sets.select(F.explode("bands").alias("band"), "key")
     heads = banded.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).filter("n > 1")
     met = banded.join(heads.select("band", "head"), "band").filter("key != head").select("head", "key").distinct()
@@ -185,6 +230,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     two = sets.select("key", F.col("n").alias("n2"), F.col("registers").alias("r2"))
     maybe = met.join(one, "head").join(two, "key").filter(likely_similarity("r1", "n1", "r2", "n2") >= MAYBE)
     groups = connected_components(maybe, "head", "key")
+    more = _links_within_bands(banded, heads, groups, sets)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     # Their texts, in blocks of bounded size.
     ids = groups.withColumnRenamed("node", "key").join(sets.select("key", "id"), "key").withColumnRenamed("component", "grp")

@@ -6,10 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm import (
+    arrays,
     bpe,
     language_model,
     mixing,
@@ -83,6 +85,29 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def _sketched(texts):
+    """Registers by band, and the fingerprint by which a band's first member is chosen."""
+    _, _, data, at = next(arrays.text_chunks(pa.array(texts)))
+    sets = near_duplicates.shingle_sets(data, at, 3)
+    keys = [np.array([s.sum(), np.bitwise_xor.reduce(arrays.mix(s))]).tobytes() for s in sets]
+    return near_duplicates.registers(sets).reshape(len(sets), -1, near_duplicates.BAND), keys
+
+
+def test_copies_meet_where_a_third_text_leads_each_band(spark):
+    words = _prose(1, 120).split()
+    pair = [" ".join(words), " ".join(words[:-8])]
+    phrases = [" ".join(words[k : k + 3]) for k in range(len(words) - 2)]
+    (one, two), keys = _sketched(pair)
+    parts, leaders = _sketched(phrases)[0], []
+    for band in np.flatnonzero((one == two).all(1)):  # a short text of the phrases that give the band its registers
+        quotes = [phrases[k] for k in sorted(set(parts[:, band].argmax(0)))]
+        tries = [f" {_prose(k, 1)} ".join(quotes) for k in range(400)]
+        found, own = _sketched(tries)
+        leaders.append(next(t for t, r, k in zip(tries, found, own) if (r[band] == one[band]).all() and k < min(keys)))
+    got = near_duplicates.near_duplicates(_docs(spark, list(enumerate(pair + leaders))), words=3, alike=85).collect()
+    assert len(leaders) > 5 and {r.doc_id: r.component_id for r in got} == {k: k if k > 1 else 0 for k in range(len(got))}
+
+
 def test_repeated_substrings_match_brute_force(spark):
     part = _prose(5, 30)
     rows = [(k, _prose(k, 20) + part[k : k + 90 + k] + _prose(50 + k, 10)) for k in range(12)] + [(20, "ab" * 200), (21, "ba" * 200)]
