@@ -134,7 +134,8 @@ def learn_lexicon(
 
     An entry needs ``least`` toxic texts and ``least_share`` of all toxic texts; of all texts with it, the
     share ``purity`` is toxic. Texts with the same smallest word hash count once, so that copies of one
-    text do not make its words entries. A word is left out if one of its stems is an entry, and a stem if a shorter one is.
+    text do not make its words entries. A stem is left out if a shorter one is an entry. Whole words stay beside
+    their stems: only they are matched with misspellings, also in their first letters.
     """
 
     @F.arrow_udf("struct<sketch: long, terms: array<string>>")
@@ -161,7 +162,8 @@ def learn_lexicon(
         .collect()
     )
     found = {r.term for r in counts}
-    return tuple(sorted(t for t in found if not any(t[:n] + "*" in found for n in STEMS if n < len(t.rstrip("*")))))
+    shorter = lambda stem: any(stem[:n] + "*" in found for n in STEMS if n < len(stem) - 1)
+    return tuple(sorted(t for t in found if not (t.endswith("*") and shorter(t))))
 
 
 def fit(examples: DataFrame, text: str = "text", label: str = "toxic") -> Model:

@@ -190,6 +190,15 @@ def test_toxicity_of_held_out_texts(spark, mid_dir):
     assert np.mean([r.predicted == r.label for r in rows]) > 0.9
 
 
+def test_terms_misspelled_in_their_first_letters_are_found(spark):
+    # Made-up texts: insults and harmless prose.
+    rows = [(k, f"you {w} {_prose(k, 40)}", 1) for k, w in enumerate(["idiot", "idiots", "stupid"] * 10)]
+    rows += [(100 + k, f"you {_prose(100 + k, 41)}", 0) for k in range(60)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    matcher = toxicity.Matcher(model.entries)
+    assert [matcher.match(w) > 0 for w in ("idiot", "1diot", "stipid", "sutpid", "harmless")] == [True, True, True, False, False]
+
+
 def test_good_documents_score_higher(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", "quality")
     scores = queries.cross_entropy_difference(spark, mid_dir).join(labels, "doc_id").groupBy("quality").agg(F.avg("score")).collect()
