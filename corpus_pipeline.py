@@ -46,10 +46,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """As many tokens as before, with each domain and language at its target weight."""
-    domain, mix = fresh(docs, "domain"), fresh(docs, "mix")
-    mixed = mixing.mix_sources(
-        queries.with_domain(docs, domain), queries.mix_weights(), (domain, "lang", "source"), into=mix
-    )
+    domain, language, mix = fresh(docs, "domain"), fresh(docs, "language"), fresh(docs, "mix")
+    grouped = queries.with_language_group(queries.with_domain(docs, domain), language)
+    mixed = mixing.mix_sources(grouped, queries.mix_weights(), (domain, language, "lang", "source"), into=mix)
     return mixed.select(*docs.columns)
 
 

@@ -81,8 +81,8 @@ def cross_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(docs, models, "found").select("doc_id", "found.*")
 
 
-#: Share of each language in the mix. Sources are grouped into domains by the end of their name.
-LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+#: Relative weight of each language in the mix; all others, null included, share one. Sources are grouped into domains by the end of their name.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, "other": 0.05}
 DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.3, "forums": 0.2}
 
 
@@ -93,6 +93,11 @@ def with_domain(docs: DataFrame, into: str) -> DataFrame:
     return docs.withColumn(into, F.element_at(F.array(*map(F.lit, DOMAIN_WEIGHTS)), 1 + number % len(DOMAIN_WEIGHTS)))
 
 
+def with_language_group(docs: DataFrame, into: str) -> DataFrame:
+    """``docs`` with the language that has a weight of its own, or ``other``."""
+    return docs.withColumn(into, F.when(F.col("lang").isin(*LANGUAGE_WEIGHTS), F.col("lang")).otherwise("other"))
+
+
 def mix_weights() -> dict[tuple, float]:
     """The target weight of every language in every domain."""
     return {(d, k): a * b for d, a in DOMAIN_WEIGHTS.items() for k, b in LANGUAGE_WEIGHTS.items()}
@@ -101,7 +106,8 @@ def mix_weights() -> dict[tuple, float]:
 def mixed_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, once or more, that make up a mix of the corpus's size with the target weights."""
     docs = with_domain(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), "domain")
-    mixed = mixing.mix_sources(docs, mix_weights(), ("domain", "lang", "source"))
+    docs = with_language_group(docs, "language")
+    mixed = mixing.mix_sources(docs, mix_weights(), ("domain", "language", "lang", "source"))
     return mixed.select("doc_id", "domain", "lang", "source", "mix.*")
 
 

@@ -158,6 +158,12 @@ def test_budgets_go_to_siblings_first():
     assert mixing.budgets(leaves | {("a", "y"): (1.0, 50.0)}, 400)["b", "z"] == 340.0
 
 
+def test_languages_without_a_weight_stay_in_the_mix(spark, tmp_path):
+    rows = [(k, _prose(k, 20), [*["en"] * 17, "it", None, "de"][k % 20], "web-0") for k in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.lang for r in queries.mixed_to_weights(spark, str(tmp_path)).collect()} == {"en", "it", None, "de"}
+
+
 def test_links_of_vectors_match_brute_force(spark):
     r = np.random.default_rng(4)
     centres = r.normal(size=(6, 16))
