@@ -56,7 +56,7 @@ def _compare(size: int, alike: float):
         member = np.zeros((len(block), len(used)), np.float32)
         member[np.arange(len(block))[:, None], which.reshape(pivots.shape)] = 1
         rank = int(np.searchsorted(used, block["pivot"].iat[0]))
-        near = (vectors[host] @ vectors[guest].T >= alike) & (member[host] @ member[guest].T >= SHARED)
+        near = (vectors[host] @ vectors[guest].T >= alike) & (member[host] @ member[guest].T >= min(SHARED, pivots.shape[1]))
         if rank:  # pairs that share an earlier reference point count in that one's list
             near &= member[host][:, :rank] @ member[guest][:, :rank].T == 0
         if same:
@@ -74,7 +74,9 @@ def _compare(size: int, alike: float):
                     root[root == old] = new
                     to[old] = new
         some = np.flatnonzero((found > 0) | (to >= 0))
-        return pd.DataFrame({"vec": keys[some], "n": found[some], "other": [keys[t] if t >= 0 else None for t in to[some]]})
+        # Kept as objects: beside a null, pandas would round the 64-bit keys to floats.
+        other = pd.Series([keys[t] if t >= 0 else None for t in to[some]], dtype=object)
+        return pd.DataFrame({"vec": keys[some], "n": found[some], "other": other})
 
     return links
 

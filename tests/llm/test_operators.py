@@ -177,6 +177,12 @@ def test_links_of_vectors_match_brute_force(spark):
     assert all(found[k] <= want[k] for k in range(300)) and sum(found.values()) >= 0.9 * want.sum()
 
 
+def test_the_only_two_vectors_are_linked(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)]
+    got = pivot_index.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {1: (1, 1), 2: (1, 1)}
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
