@@ -6,12 +6,27 @@ result for every row.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, language_model, mixing, near_duplicates, pivot_index, pseudonyms, repetition, sentence_spans, suffix_arrays, toxicity
+from martkit.llm import (
+    alignment,
+    bpe,
+    fill_in_middle,
+    language_model,
+    mixing,
+    near_duplicates,
+    pivot_index,
+    positional_index,
+    pseudonyms,
+    repetition,
+    sentence_spans,
+    suffix_arrays,
+    toxicity,
+)
 from martkit.session import stored
 
 
@@ -128,3 +143,38 @@ def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> D
     return rest.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256")
     )
+
+
+def _digest(groups: str) -> str:
+    return hashlib.sha256(groups.encode()).hexdigest()
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, with a digest of the groups."""
+    home = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(home, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = _table(spark, folder, "documents")
+    found = alignment.align_tokens(docs, alignment.read_tokenizers(spark, *files), keep=_digest).select("doc_id", "tokens.*")
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle example: its form, and digests of it and of the text restored from it."""
+    docs = _table(spark, folder, "documents")
+    made = fill_in_middle.fill_in_middle(docs, sink=fill_in_middle.Digest).select("doc_id", "example.*")
+    return made.withColumnsRenamed({"output": "output_sha256", "restored": "restored_sha256"})
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document shares with benchmark items, by windows of ten words."""
+    leaks = positional_index.decontaminate(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    r = F.col("leaks")
+    return leaks.select(
+        "doc_id",
+        r["n_words"].alias("n_words"),
+        r["n_hit"].alias("n_hit"),
+        F.size(r["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(r["items"], ","), 256).alias("items_sha256"),
+        (r["n_hit"] > 0).alias("contaminated"),
+        F.size(r["near_items"]).cast("long").alias("n_near_items"),
+    )
