@@ -6,13 +6,12 @@ group are linked. A pair of tokens counts once for every document that links it,
 count as often as the text occurs. The measures of a text then go to all documents that hold it.
 
 Both tokenizers treat words apart: no entry reaches from a word into the space after it. So a word's groups
-are the same in every text, and workers remember them.
+are the same in every text, and each run of texts aligns its different words once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -28,7 +27,7 @@ from martkit.llm.joins import MOST_SENT, sent_if_small
 from martkit.session import stored
 
 _WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")  # up to the next space that follows a printed character
-_MOST_CHARACTERS = 2_000_000  # of words whose groups a worker remembers; beyond it, it starts anew
+_RUN_BYTES = 2 << 20  # of texts whose different words are aligned together
 _BITS = 22  # room for a token id in a link's key
 
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
@@ -49,24 +48,13 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes([int(named[1], 16)]) if named else piece.replace("▁", " ").encode()
 
 
-def groups_of(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Tokens of two kinds over the same bytes, cut wherever one of each ends at the same byte."""
-    out, i, j, first_i, first_j, ahead = [], 0, 0, 0, 0, 0  # ahead: bytes by which ``a`` has come further than ``b``
-    while i < len(a) or j < len(b):
-        if ahead <= 0 and i < len(a):
-            ahead += a_sizes[i]
-            i += 1
-        else:
-            ahead -= b_sizes[j]
-            j += 1
-        if ahead == 0:
-            out.append((a[first_i:i], b[first_j:j]))
-            first_i, first_j = i, j
-    return out
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``begin, begin + 1, ...`` for every range, one after another."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Aligner:
-    """Two tokenizers, and the groups of the words met so far."""
+    """Two tokenizers, and the bytes that each of their tokens stands for."""
 
     def __init__(self, a_file: str, b_file: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -75,71 +63,87 @@ class Aligner:
         self.a = Tokenizer.from_str(a_file)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=b_file)
-        self.a_bytes = _byte_level_entries(self.a.get_vocab(with_added_tokens=False))
+        entries = _byte_level_entries(self.a.get_vocab(with_added_tokens=False))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        if any(re.search("[^▁]▁", p) for p in pieces) or max(len(pieces), *self.a_bytes) >= 1 << _BITS:
+        if any(re.search("[^▁]▁", p) for p in pieces) or max(len(pieces), *entries) >= 1 << _BITS:
             raise ValueError("expected vocabularies of moderate size whose entries do not reach across words")
-        self.b_bytes = [_piece_bytes(p) for p in pieces]
-        self.known: dict[str, tuple] = {}
-        self.size = 0
-
-    def learn(self, words: list[str]) -> None:
-        """Remember each word's measures, its groups as text and its links; nothing but None if a token's bytes differ."""
-        if self.size > _MOST_CHARACTERS:
-            self.known, self.size = {}, 0
-        words = [w for w in words if w not in self.known]
-        coded = self.a.encode_batch_fast(words, add_special_tokens=False)
-        for word, a, b in zip(words, (x.ids for x in coded), self.b.encode([w[1:] for w in words], num_threads=1)):
-            self.size += len(word)
-            a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(a_parts) == b"".join(b_parts) == word.encode("utf-8", "replace"):
-                self.known[word] = None
-                continue
-            groups = groups_of(a, b, [len(x) for x in a_parts], [len(x) for x in b_parts])
-            text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            links = Counter()
-            for x, y in groups:
-                if len(x) == len(y) == 1:
-                    links[x[0], y[0]] += 1
-                else:
-                    ys = Counter(y)
-                    for i, m in Counter(x).items():
-                        links.update({(i, k): m * n for k, n in ys.items()})
-            flat = np.array([(i << _BITS | k, n) for (i, k), n in links.items()], np.int64)
-            self.known[word] = (len(a), len(b), len(groups), sum(links.values())), text, flat.tobytes()
+        self.bytes = [entries.get(i, b"") for i in range(max(entries) + 1)], [_piece_bytes(p) for p in pieces]
+        self.sizes = [np.array([len(x) for x in side]) for side in self.bytes]
+        self.names = [f"{i}{after}" for i in range(max(map(len, self.bytes))) for after in ",|;"]
+
+    def tokens(self, words: list[str]) -> list[list[list[int]]]:
+        """Each word's tokens of both kinds; none if they do not spell the word."""
+        a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        b = self.b.encode([w[1:] for w in words], num_threads=1)
+        spelt = lambda side, ids: b"".join(map(self.bytes[side].__getitem__, ids))
+        if not spelt(0, chain(*a)) == spelt(1, chain(*b)) == "".join(words).encode("utf-8", "replace"):
+            for k, w in enumerate(words):
+                if not spelt(0, a[k]) == spelt(1, b[k]) == w.encode("utf-8", "replace"):
+                    a[k], b[k] = [], []
+        return [a, b]
 
     def align(self, texts: list[str], keep: Callable[[str], str]) -> pa.StructArray:
         """Measures, groups and links of every text; zeros and nothing for texts without tokens."""
         split = [_WORD.findall(" " + t) if t else [] for t in texts]
         number = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        self.learn(list(number))
-        found = [self.known[w] for w in number]
-        if lost := {w for w, f in zip(number, found) if f is None}:
+        coded = self.tokens(list(number))
+        if lost := {w for w, a in zip(number, coded[0]) if not a}:
             split = [[] if lost.intersection(s) else s for s in split]
-        groups = [keep(";".join([found[number[w]][1] for w in s])) if s else "" for s in split]
+
+        # Tokens of all different words in a row; a group ends wherever a token of each kind does.
+        counts = [np.fromiter(map(len, side), np.int64, len(number)) for side in coded]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(coded, counts)]
+        ends = [np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids)]
+        borders = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(borders, e) for e in ends]
+        in_group = [np.bincount(g, minlength=len(borders)) for g in group]
+        upto = np.r_[0, ends[0]][np.cumsum(np.r_[0, counts[0]])]  # where each word ends
+        first = np.searchsorted(borders, upto, "right")  # each word's first group
+        first[0] = 0
+
+        texts_of_words = self._written(ids, group, in_group, first)
+        groups = [keep("".join([texts_of_words[number[w]] for w in s])[:-1]) if s else "" for s in split]
+
+        # Different tokens of a group with how often each occurs; links join each of one kind with all of the other.
+        (a_key, a_often), (b_key, b_often) = (np.unique(g << _BITS | i, return_counts=True) for g, i in zip(group, ids))
+        b_first = np.searchsorted(b_key, np.arange(len(borders) + 1) << _BITS)
+        a_group = a_key >> _BITS
+        partners = np.diff(b_first)[a_group]
+        b_at = _ranges(b_first[a_group], partners)
+        low = (1 << _BITS) - 1
+        links = np.repeat(a_key & low, partners) << _BITS | b_key[b_at] & low
+        often = np.repeat(a_often, partners) * b_often[b_at]
+        link_first = np.r_[0, np.cumsum(partners)][np.searchsorted(a_group, first)]
 
         owner = np.repeat(np.arange(len(split)), [len(s) for s in split])
         word = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, len(owner))
-        sums = np.array([f[0] if f else (0,) * len(_MEASURES) for f in found], np.int64).reshape(-1, len(_MEASURES))
-        measures = [np.bincount(owner, sums[word, k], len(split)).astype(np.int64) for k in range(len(_MEASURES))]
-
-        pairs, often = np.unique(owner * len(found) + word, return_counts=True) if found else (word, word)
-        owner, word = np.divmod(pairs, max(len(found), 1))
-        links = np.frombuffer(b"".join(f[2] if f else b"" for f in found), np.int64).reshape(-1, 2)
-        sizes = np.array([len(f[2]) // 16 if f else 0 for f in found], np.int64)
-        begins, sizes = (np.cumsum(sizes) - sizes)[word], sizes[word]
-        at = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        key, which = np.unique(np.repeat(owner, sizes) << 2 * _BITS | links[at, 0], return_inverse=True)
-        times = np.bincount(which, links[at, 1] * np.repeat(often, sizes), len(key)).astype(np.int64)
-        low = (1 << _BITS) - 1
+        pairs = np.r_[0, np.cumsum(in_group[0] * in_group[1])][first]
+        measures = [np.bincount(owner, x[word], len(split)).astype(np.int64) for x in (*counts, np.diff(first), np.diff(pairs))]
+
+        seen, times = np.unique(owner * max(len(number), 1) + word, return_counts=True)
+        owner, word = np.divmod(seen, max(len(number), 1))
+        sizes = np.diff(link_first)[word]
+        at = _ranges(link_first[word], sizes)
+        key, which = np.unique(np.repeat(owner, sizes) << 2 * _BITS | links[at], return_inverse=True)
+        times = np.bincount(which, often[at] * np.repeat(times, sizes), len(key)).astype(np.int64)
         ends = np.searchsorted(key, np.arange(len(split) + 1) << 2 * _BITS).astype(np.int32)
-        rows = pa.StructArray.from_arrays(
-            [pa.array((key >> _BITS & low).astype(np.int32)), pa.array((key & low).astype(np.int32)), pa.array(times)],
-            names=["a", "b", "times"],
-        )
+        a, b = (pa.array((x & low).astype(np.int32)) for x in (key >> _BITS, key))
+        rows = pa.StructArray.from_arrays([a, b, pa.array(times)], names=["a", "b", "times"])
         columns = [*map(pa.array, measures), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), rows)]
         return pa.StructArray.from_arrays(columns, names=[*_MEASURES, "groups", "links"])
 
+    def _written(self, ids: list, group: list, in_group: list, first: np.ndarray) -> list[str]:
+        """Each word's groups as text, every group closed by a semicolon."""
+        before = [np.r_[0, np.cumsum(n)] for n in in_group]
+        code = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+        for side, other in ((0, before[1][:-1]), (1, before[0][1:])):
+            last = np.zeros(len(ids[side]), np.int64)
+            last[before[side][1:] - 1] = 1 + side
+            code[np.arange(len(last)) + other[group[side]]] = ids[side] * 3 + last
+        names = list(map(self.names.__getitem__, code.tolist()))
+        at = (before[0] + before[1])[first].tolist()
+        return ["".join(names[x:y]) for x, y in zip(at, at[1:])]
+
 
 @lru_cache(maxsize=1)
 def _aligner(a_file: str, b_file: bytes) -> Aligner:
@@ -179,7 +183,7 @@ def align_tokens(
     @F.arrow_udf(_FOUND)
     def align(texts: pa.Array) -> pa.Array:
         aligner = _aligner(*tokenizers.value)
-        parts = [aligner.align(texts[first:end].to_pylist(), keep) for first, end, _, _ in arrays.text_chunks(texts)]
+        parts = [aligner.align(texts[first:end].to_pylist(), keep) for first, end, _, _ in arrays.text_chunks(texts, _RUN_BYTES)]
         return pa.concat_arrays(parts or [aligner.align([], keep)])
 
     body = F.coalesce(col(text).cast("string"), F.lit(""))
