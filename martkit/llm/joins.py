@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST_SENT = 4_000_000  # rows; at some 50 bytes each, 200 MB on every executor
+MOST_SENT = 2_000_000  # rows; at some 50 to 100 bytes each, up to 200 MB on every executor
 
 
 def sent_if_small(df: DataFrame, most: int = MOST_SENT) -> DataFrame:

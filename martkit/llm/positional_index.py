@@ -9,8 +9,6 @@ little, make a proximity match. Everything is made of DataFrame expressions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from martkit.session import stored
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 REACH = 8
+BLOCK = 64  # positions of a document that are looked up together
 
 _DOC = ["doc", "print"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,7 +37,7 @@ def _folded(word: Column) -> Column:
 
 def _rows(docs: DataFrame, id: str, text: str) -> DataFrame:
     """Ids and words of all rows. The print tells rows apart that share an id or have none."""
-    doc = F.coalesce(col(id).cast("string"), F.lit(""))
+    doc = F.coalesce(col(id), F.lit(0).cast(docs.schema[id].dataType))
     return docs.select(doc.alias("doc"), F.xxhash64(col(id), col(text)).alias("print"), _words(col(text)).alias("words"), col(id).alias("id"))
 
 
@@ -92,17 +91,18 @@ def find_passages(
         .agg(F.min("at").alias("low"), F.max("at").alias("high"))
         .filter("low < high or size = 1")
     )
-    # The places where the item's other words may stand, in blocks of positions.
+    # The stretch of positions where the item's words around these may stand, in blocks.
     start = F.floor(F.col("band") / 2) * width - F.pmod("band", F.lit(2)) * reach
-    wanted = F.col("at").between(F.col("low") - window + 1, F.col("high") + window - 1)
-    near = places.join(sent_if_small(items, most_sent).select("item", "at", "term"), "item").filter(wanted)
-    begin = F.col("at") + start
-    blocks = F.array_distinct(F.array(F.floor(begin / width), F.floor((begin + width - 1) / width)))
-    near = stored(near.select(*_DOC, "term", "item", "size", "at", "band", begin.alias("begin"), F.explode(blocks).alias("block")))
-    postings = index.withColumn("block", F.floor(F.col("pos") / width))
-    there = (F.col("pos") >= F.col("begin")) & (F.col("pos") < F.col("begin") + width)
+    places = places.select("*", start.alias("start"), (F.col("low") - window + 1).alias("from"), (F.col("high") + window - 1).alias("to"))
+    block = lambda pos: F.floor(pos / BLOCK)
+    blocks = F.sequence(block(F.col("from") + F.col("start")), block(F.col("to") + F.col("start") + width - 1))
+    places = stored(places.drop("low", "high").withColumn("block", F.explode(blocks)))
+    there = F.col("at").between(F.col("from"), F.col("to")) & (shift >= F.col("start")) & (shift < F.col("start") + width)
     hits = stored(
-        postings.join(sent_if_small(near, most_sent), [*_DOC, "term", "block"]).filter(there)
+        index.withColumn("block", block(F.col("pos")))
+        .join(sent_if_small(places, most_sent), [*_DOC, "block"])
+        .join(sent_if_small(items.select("item", "at", "term"), most_sent), ["item", "term"])
+        .filter(there)
         .select(*_DOC, "item", "size", "band", "at", "pos", shift.alias("shift"))
     )
     exact = _runs(hits, [*_DOC, "item", "size", "shift"], window).withColumn("exact", F.lit(True))
@@ -150,7 +150,7 @@ def decontaminate(
     matched = found.select(*_DOC, "item", "exact").distinct().join(sent_if_small(stored(names), most_sent), "item")
     matched = matched.groupBy(*_DOC).agg(ids(F.col("exact")).alias("items"), ids(F.lit(True)).alias("near_items"))
     rows = _rows(docs, id, text).select(*_DOC, "id", F.size("words").cast("long").alias("n_words"))
-    every = reduce(lambda a, b: a.join(b, _DOC, "left"), [rows, matched.join(hit, _DOC, "left")])
+    every = rows.join(matched.join(hit, _DOC, "left"), _DOC, "left")
     none = F.array().cast("array<string>")
     leaks = F.struct("n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), *[F.coalesce(c, none).alias(c) for c in ("items", "near_items")])
     return every.select(F.col("id").alias(id), leaks.alias(into))
