@@ -114,7 +114,9 @@ def merge_upsert(
         cond = part if cond is None else cond & part
     if predicates is not None:
         cond = cond & predicates
-    joined = t.join(s, cond, "full_outer")
+    identity = [m for m in managed if m.identity]
+    # New rows that need identity values are found by an anti join on their own, so that only these are numbered.
+    joined = t.join(s, cond, "left" if identity else "full_outer")
 
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
@@ -141,14 +143,17 @@ def merge_upsert(
             cols.append(F.when(inserted, default).otherwise(F.col(f"t_{m.name}")).alias(m.name))
     merged = joined.select(*cols, inserted.alias("_inserted"))
 
-    identity = [m for m in managed if m.identity]
+    kept = merged.drop("_inserted")
     if not identity:
-        return merged.drop("_inserted")
+        return kept
     ident = identity[0]
     after = identity_after if identity_after is not None else (target.agg(F.max(ident.name)).first()[0] or 0)
-    kept = merged.where(~F.col("_inserted")).drop("_inserted")
-    new_rows = merged.where(F.col("_inserted")).drop("_inserted", ident.name)
-    numbered = assign_identity(new_rows, ident.name, identity_order or keys, after)
+    unmatched = s.join(t, cond, "left_anti")
+    types = dict(target.dtypes)
+    new_rows = unmatched.select(
+        *[(F.col(f"s_{c}") if c in source.columns else F.lit(None)).cast(types[c]).alias(c) for c in business]
+    )
+    numbered = assign_identity(add_managed_columns(new_rows, managed), ident.name, identity_order or keys, after)
     return kept.unionByName(numbered.select(*kept.columns))
 
 
@@ -211,10 +216,10 @@ def _wider(a, b):
 def evolve_schema(target: DataFrame, source: DataFrame, on_schema_change: str = "ignore") -> tuple[DataFrame, DataFrame]:
     """Reconcile the schemas of a target and a batch before loading.
 
+    Shared columns are widened to a common type, so that no batch value is cut or lost.
     ``ignore``: the batch is projected to the target's columns (new ones dropped, missing ones
     NULL). ``append_new_columns``: new batch columns are appended to the target, NULL on old
-    rows, and shared columns are widened to a common type. Returns both aligned frames, in the
-    target's new column order.
+    rows. Returns both aligned frames, in the target's new column order.
     """
     if on_schema_change not in ("ignore", "append_new_columns"):
         raise ValueError("on_schema_change must be 'ignore' or 'append_new_columns'")
@@ -222,16 +227,15 @@ def evolve_schema(target: DataFrame, source: DataFrame, on_schema_change: str =
     s_types = {f.name: f.dataType for f in source.schema.fields}
     columns = list(target.columns)
     types = dict(t_types)
-    if on_schema_change == "append_new_columns":
-        for c in source.columns:
-            if c not in t_types:
-                columns.append(c)
-                types[c] = s_types[c]
-            elif s_types[c] != t_types[c]:
-                wider = _wider(t_types[c], s_types[c])
-                if wider is None:
-                    raise ValueError(f"column {c}: cannot reconcile {t_types[c].simpleString()} and {s_types[c].simpleString()}")
-                types[c] = wider
+    for c in source.columns:
+        if c in t_types and s_types[c] != t_types[c]:
+            wider = _wider(t_types[c], s_types[c])
+            if wider is None:
+                raise ValueError(f"column {c}: cannot reconcile {t_types[c].simpleString()} and {s_types[c].simpleString()}")
+            types[c] = wider
+        elif c not in t_types and on_schema_change == "append_new_columns":
+            columns.append(c)
+            types[c] = s_types[c]
 
     def align(df: DataFrame, present: dict) -> DataFrame:
         return df.select(

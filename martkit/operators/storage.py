@@ -32,6 +32,19 @@ def create_schema(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}")
 
 
+def described(df: DataFrame, descriptions: dict[str, str] | None) -> DataFrame:
+    """``df`` with a description on some columns, which tables written from it keep as column comments."""
+    known = descriptions or {}
+    if missing := [c for c in known if c not in df.columns]:
+        raise ValueError(f"described columns are missing: {', '.join(missing)}")
+    return df.select(*[F.col(f"`{c}`").alias(c, metadata={"comment": known[c]}) if c in known else f"`{c}`" for c in df.columns])
+
+
+def column_descriptions(spark: SparkSession, table: str) -> dict[str, str]:
+    """The stored description of each column that has one."""
+    return {c.name: c.description for c in spark.catalog.listColumns(table) if c.description}
+
+
 def write_table(
     df: DataFrame,
     table: str,
@@ -84,6 +97,16 @@ def replace_table(
     return spark.table(table)
 
 
+def replace_view(df: DataFrame, view: str, cluster_by: list[str] | None = None) -> DataFrame:
+    """Put a table with the rows of ``df``, which may read the view, in the place of a view."""
+    spark, staging = _spark(df), f"{view}__next"
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    write_table(df, staging, cluster_by=cluster_by)
+    spark.sql(f"DROP VIEW {view}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {view}")
+    return spark.table(view)
+
+
 def recover_table(spark: SparkSession, table: str) -> None:
     """Finish a replacement of ``table`` that was stopped midway.
 

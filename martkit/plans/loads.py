@@ -9,6 +9,7 @@ loaded after it the batch, as they would arrive night after night.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from martkit.operators import checks
 from martkit.operators.backfill import insert_by_period
 from martkit.operators.backfill import period_boundaries as _period_boundaries
 from martkit.operators.history import RunLog
+from martkit.operators.incremental import incremental_load as _incremental
 from martkit.operators.loads import (
     ManagedColumn,
     add_managed_columns,
@@ -151,9 +153,14 @@ def schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_with_schema_change(spark: SparkSession, table: str, batch: DataFrame, on_schema_change: str) -> DataFrame:
-    """Append ``batch`` to ``table`` after adding its new columns to the stored schema."""
+    """Append ``batch`` to ``table`` after adding its new columns to the stored schema.
+
+    New columns only change the catalog; a stored type too narrow for the batch means that the table is rewritten.
+    """
     target = spark.table(table)
     aligned_target, aligned_batch = evolve_schema(target, batch, on_schema_change)
+    if any(aligned_target.schema[c].dataType != target.schema[c].dataType for c in target.columns):
+        return replace_table(aligned_target.unionByName(aligned_batch), table)
     new_cols = [f for f in aligned_target.schema.fields if f.name not in target.columns]
     if new_cols:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'{f.name} {f.dataType.simpleString()}' for f in new_cols)})")
@@ -162,6 +169,29 @@ def append_with_schema_change(spark: SparkSession, table: str, batch: DataFrame,
     return spark.table(table)
 
 
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The order mart loaded in each way: created, merged, replaced by key and refreshed, with identities.
+
+    Every way starts from the orders and payments loaded before 2020; all but the first then load the mart's
+    orders dated from October 2019 on.
+    """
+    database = run_database(spark, "shop")
+    raw_o, raw_p = read_table(spark, folder, "raw_orders"), read_table(spark, folder, "raw_payments")
+    first = build_orders_mart(staged_orders(_before(raw_o, CUTOFF)), staged_payments(_before(raw_p, CUTOFF)))
+    batch = orders_mart_from(spark, folder).where(F.col("order_date") >= F.lit("2019-10-01").cast("date"))
+    # Both are loaded several times, so each is computed once.
+    first, batch = write_table(first, f"{database}.first_orders"), write_table(batch, f"{database}.later_orders")
+    ways = {"create": None, "merge": {"strategy": "merge"}, "delete+insert": {"strategy": "delete+insert"}, "full_refresh": {"full_refresh": True}}
+    loaded = []
+    for load, options in ways.items():
+        table = f"{database}.orders_{load.replace('+', '_')}"
+        stored = _incremental(first, table, "order_id", managed=[ManagedColumn("id", "bigint", identity=True)])
+        if options is not None:
+            stored = _incremental(batch, table, "order_id", managed=[ManagedColumn("id", "bigint", identity=True)], **options)
+        loaded.append(stored.select(F.lit(load).alias("load"), "*"))
+    return reduce(DataFrame.unionByName, loaded)
+
+
 CUSTOMER_MANAGED = [
     ManagedColumn("is_deleted", "boolean", "false"),
     ManagedColumn("source_system", "string", "'shop_feed'"),
@@ -455,3 +485,41 @@ where order_date is not null and order_date > date '2017-12-31' and order_date <
 group by order_date
 """
 )
+
+# Identities follow the order id within one load.
+INCREMENTAL_LOAD_SQL = (
+    ORDERS_MART_CTE
+    + f"""
+, later as (select * from orders_mart where order_date >= date '2019-10-01')
+, first as (
+    select o.*, p.* exclude (order_id)
+    from {_staged_orders_sql("_loaded_at < timestamp '2020-01-01'")} o
+    left join (
+        select order_id,
+            cast(sum(case when payment_method = 'credit_card' then amount else 0 end) / 100 as decimal(28,2)) as credit_card_amount,
+            cast(sum(case when payment_method = 'coupon' then amount else 0 end) / 100 as decimal(28,2)) as coupon_amount,
+            cast(sum(case when payment_method = 'bank_transfer' then amount else 0 end) / 100 as decimal(28,2)) as bank_transfer_amount,
+            cast(sum(case when payment_method = 'gift_card' then amount else 0 end) / 100 as decimal(28,2)) as gift_card_amount,
+            cast(sum(amount) / 100 as decimal(28,2)) as amount
+        from (select distinct * from raw_payments where _loaded_at < timestamp '2020-01-01') group by order_id
+    ) p using (order_id)
+), created as (select *, row_number() over (order by order_id) as id from first)
+, top as (select coalesce(max(id), 0) as top from created)
+, inserted as (
+    select l.*, top + row_number() over (order by order_id) as id from later l, top where order_id not in (select order_id from first)
+), merged as (
+    select t.order_id, s.order_id is not null and coalesce(t.customer_id <> s.customer_id, false) or coalesce(t.order_date <> s.order_date, false)
+        or coalesce(t.status <> s.status, false) or coalesce(t.credit_card_amount <> s.credit_card_amount, false)
+        or coalesce(t.coupon_amount <> s.coupon_amount, false) or coalesce(t.bank_transfer_amount <> s.bank_transfer_amount, false)
+        or coalesce(t.gift_card_amount <> s.gift_card_amount, false) or coalesce(t.amount <> s.amount, false) as changed
+    from created t left join later s using (order_id)
+)
+select 'create' as load, * from created
+union all select 'merge', c.* from created c join merged m using (order_id) where not changed
+union all select 'merge', s.*, c.id from created c join merged m using (order_id) join later s using (order_id) where changed
+union all select 'merge', * from inserted
+union all select 'delete+insert', * from created where order_id not in (select order_id from later)
+union all select 'delete+insert', l.*, top + row_number() over (order by order_id) from later l, top
+union all select 'full_refresh', *, row_number() over (order by order_id) from later
+"""
+)
