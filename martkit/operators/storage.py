@@ -107,6 +107,18 @@ def replace_view(df: DataFrame, view: str, cluster_by: list[str] | None = None)
     return spark.table(view)
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for; all others keep their files."""
+    spark, mode = _spark(df), "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+    spark.catalog.refreshTable(table)
+
+
 def recover_table(spark: SparkSession, table: str) -> None:
     """Finish a replacement of ``table`` that was stopped midway.
 

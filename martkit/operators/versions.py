@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.storage import replace_table, table_exists, write_table
+from martkit.operators.storage import overwrite_partitions, replace_table, table_exists, write_table
 
 
 def changed_versions(states: DataFrame, key: list[str], period: str, values: list[str]) -> DataFrame:
@@ -31,9 +31,7 @@ def put_periods(rows: DataFrame, table: str, period: str) -> None:
     spark = rows.sparkSession
     dealt = rows.select(*[c for c in rows.columns if c != period], period).repartition(period)
     if table_exists(spark, table):
-        writer = dealt.select(*spark.table(table).columns).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").insertInto(table)
-        spark.catalog.refreshTable(table)
+        overwrite_partitions(dealt, table)
     else:
         write_table(dealt, table, partition_by=[period])
 

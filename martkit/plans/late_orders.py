@@ -25,6 +25,7 @@ from martkit.sources.tables import read_table
 
 #: Table property: all arrivals up to the end of this day are in the table.
 CLOSED_UNTIL = "closed_until"
+NEVER = dt.date(1900, 1, 1)
 
 _AMOUNTS = [f"{m}_amount" for m in PAYMENT_METHODS] + ["amount"]
 
@@ -57,12 +58,12 @@ def _touched(raw: DataFrame, key: str, after: dt.date, until: dt.date) -> DataFr
     return raw.where((day > F.lit(after)) & (day <= F.lit(until)) & F.col(key).isNotNull()).select(F.col(key).alias("order_id"))
 
 
-def closed_until(spark: SparkSession, table: str) -> dt.date | None:
-    """The last day that ``table`` has closed."""
+def closed_until(spark: SparkSession, table: str) -> dt.date:
+    """The last day that ``table`` has closed, or ``NEVER``."""
     if not table_exists(spark, table):
-        return None
+        return NEVER
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return dt.date.fromisoformat(properties[CLOSED_UNTIL]) if CLOSED_UNTIL in properties else dt.date.min
+    return dt.date.fromisoformat(properties[CLOSED_UNTIL]) if CLOSED_UNTIL in properties else NEVER
 
 
 def close_days(
@@ -74,19 +75,19 @@ def close_days(
     are written again, with equal partitions. New orders get identity values after those of earlier days.
     """
     closed = closed_until(spark, table)
-    if closed is not None and until <= closed:
+    if until <= closed:
         return
     end = F.to_date("_loaded_at") <= F.lit(until)
     seen_o, seen_p = raw_orders.where(end), raw_payments.where(end)
     largest = 0
-    if closed is not None and closed > dt.date.min:  # only the history of orders that something arrived for
+    if closed > NEVER:  # only the history of orders that something arrived for
         touched = _touched(raw_orders, "id", closed, until).union(_touched(raw_payments, "order_id", closed, until)).distinct()
         seen_o = seen_o.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi")
         seen_p = seen_p.join(touched, "order_id", "left_semi")
         largest = spark.table(table).where(F.col("updated_on") <= F.lit(closed)).agg(F.max("id")).first()[0] or 0
     versions = mart_by_day(seen_o, seen_p)
     versions = versions.withColumn("inserted_on", F.min("updated_on").over(Window.partitionBy("order_id")))
-    after = F.lit(closed or dt.date.min)
+    after = F.lit(closed)
     new = versions.where((F.col("updated_on") == F.col("inserted_on")) & (F.col("inserted_on") > after))
     ids = add_dense_ids(new.select("inserted_on", "order_id"), ["inserted_on", "order_id"], "id", start=largest).drop("inserted_on")
     if largest:

@@ -29,6 +29,7 @@ from martkit.operators.loads import (
     merge_upsert as _merge_upsert,
 )
 from martkit.operators.ordering import add_dense_ids
+from martkit.operators.partitions import partitions_of, partitions_with_keys, update_partitions
 from martkit.operators.storage import replace_table, table_exists, write_table
 from martkit.plans.marts import CUSTOMERS_MART_CTE, ORDERS_MART_CTE, build_orders_mart, customers_mart_from, orders_mart_from
 from martkit.plans.staging import MONEY, staged_customers, staged_orders, staged_payments
@@ -102,13 +103,26 @@ def drop_managed_columns(spark: SparkSession, folder: str) -> DataFrame:
     return _drop_managed_columns(customers_mart(spark, folder), ["id"])
 
 
+def _by_month(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("order_month", F.trunc("order_date", "month"))
+
+
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders staged before 2020, merged with the staged 2020-onward batch on ``order_id``."""
+    """Orders staged before 2020, merged with the staged 2020-onward batch on ``order_id``.
+
+    Only months that hold an order of the batch, before or after the merge, are rewritten.
+    """
     database = run_database(spark, "shop")
     raw = read_table(spark, folder, "raw_orders")
     table = f"{database}.orders"
-    target = write_table(staged_orders(_before(raw, CUTOFF)), table)
-    return replace_table(_merge_upsert(target, staged_orders(_since(raw, CUTOFF)), "order_id"), table)
+    target = write_table(_by_month(staged_orders(_before(raw, CUTOFF))), table, partition_by=["order_month"])
+    batch = _by_month(staged_orders(_since(raw, CUTOFF)))
+    months = partitions_with_keys(target, batch, "order_id", "order_month")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return _by_month(_merge_upsert(rows.drop("order_month"), batch.drop("order_month"), "order_id"))
+
+    return update_partitions(spark, table, "order_month", months, merged).drop("order_month")
 
 
 def append_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,23 +136,34 @@ def append_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments before 2020 whose order reappears in the later batch, replaced by the batch's rows."""
+    """Payments before 2020 whose order reappears in the later batch, replaced by the batch's rows.
+
+    Only months of loading that hold such payments, or new ones, are rewritten.
+    """
     database = run_database(spark, "shop")
     raw = read_table(spark, folder, "raw_payments").select(*RAW_SCHEMAS_COLUMNS["raw_payments"])
+    raw = raw.withColumn("loaded_month", F.trunc(F.to_date("_loaded_at"), "month"))
     table = f"{database}.payments"
-    target = write_table(_before(raw, CUTOFF), table)
-    return replace_table(_delete_insert(target, _since(raw, CUTOFF), "order_id"), table)
+    target, batch = write_table(_before(raw, CUTOFF), table, partition_by=["loaded_month"]), _since(raw, CUTOFF)
+    months = partitions_with_keys(target, batch, "order_id", "loaded_month")
+    replaced = update_partitions(spark, table, "loaded_month", months, lambda rows: _delete_insert(rows, batch, "order_id"))
+    return replaced.drop("loaded_month")
 
 
 def insert_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders staged before 2020-10-01 with the part dated from 2020-07-01 replaced by a fresh batch."""
+    """Orders staged before 2020-10-01 with the part dated from 2020-07-01 replaced by a fresh batch.
+
+    The replaced part is whole months, so all earlier ones keep their files.
+    """
     database = run_database(spark, "shop")
     raw = read_table(spark, folder, "raw_orders")
     table = f"{database}.orders"
-    target = write_table(staged_orders(_before(raw, "2020-10-01")), table)
-    boundary = F.lit("2020-07-01").cast("date")
-    batch = staged_orders(raw).where(F.col("order_date") >= boundary)
-    return replace_table(_insert_overwrite(target, batch, F.col("order_date") >= boundary), table)
+    target = write_table(_by_month(staged_orders(_before(raw, "2020-10-01"))), table, partition_by=["order_month"])
+    replaced = F.col("order_date") >= F.lit("2020-07-01").cast("date")
+    batch = _by_month(staged_orders(raw).where(replaced))
+    months = partitions_of(target.where(replaced).select("order_month").union(batch.select("order_month")), "order_month")
+    state = update_partitions(spark, table, "order_month", months, lambda rows: _insert_overwrite(rows, batch, replaced))
+    return state.drop("order_month")
 
 
 def schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
