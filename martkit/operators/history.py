@@ -79,11 +79,15 @@ def step_attempts(events: DataFrame, resolved: DataFrame | None = None) -> DataF
     Within a run and step, events are ordered by ``ts`` with an entry before an exit at the same
     time. Each entry opens the next version; an exit closes the latest version still open, and an
     exit with no open version is ignored. A version never closed has ``status = 'entry'``.
-    ``invoke_id`` is the run's first invocation.
+    ``invoke_id`` is the run's first invocation. Entries and exits without a step id count as one step.
     """
-    e = (resolved if resolved is not None else with_runs(events)).where(
-        F.col("step_id").isNotNull() & F.col("event").isin("entry", "exit")
-    )
+    e = resolved if resolved is not None else with_runs(events)
+    return attempts_by_invocation(e).drop("invocation_id")
+
+
+def attempts_by_invocation(e: DataFrame) -> DataFrame:
+    """``step_attempts`` of events resolved by ``with_runs``, with the invocation that opened each attempt."""
+    e = e.where(F.col("event").isin("entry", "exit"))
     order_columns = ["ts", F.when(F.col("event") == "entry", 0).otherwise(1), "event_id"]
     order = Window.partitionBy("run_invoke_id", "step_id").orderBy(*order_columns)
     entry = F.col("event") == "entry"
@@ -109,6 +113,30 @@ def step_attempts(events: DataFrame, resolved: DataFrame | None = None) -> DataF
         F.when(closed, F.col("_x.ts")).alias("step_end"),
         F.when(closed, F.col("_x.status")).otherwise(F.lit("entry")).alias("status"),
         F.when(closed, F.col("_x.metadata")).alias("step_metadata"),
+        F.col("invoke_id").alias("invocation_id"),
+    )
+
+
+def step_timeline(attempts: DataFrame) -> DataFrame:
+    """The attempts of each run in order of their start, each with the idle time since the one before.
+
+    Takes ``attempts_by_invocation``. ``gap_seconds`` runs from the last known time of the attempt before and is negative
+    if the two overlap; ``restarted`` marks attempts opened by another invocation than the one before.
+    """
+    run = Window.partitionBy("invoke_id").orderBy("step_start", F.col("step_id").asc_nulls_last(), "version_id")
+    before = F.lag(F.struct(F.coalesce("step_end", "step_start").alias("until"), "invocation_id")).over(run)
+    micros = datediff(F.col("_before.until"), F.col("step_start"), "microsecond").cast("double")
+    return attempts.withColumns({"position": F.row_number().over(run), "_before": before}).select(
+        "invoke_id",
+        "position",
+        "step_id",
+        "version_id",
+        "invocation_id",
+        "step_start",
+        "step_end",
+        "status",
+        (micros / F.lit(1_000_000.0)).alias("gap_seconds"),
+        F.coalesce(F.col("_before.invocation_id") != F.col("invocation_id"), F.lit(False)).alias("restarted"),
     )
 
 
@@ -176,9 +204,15 @@ def run_headers(events: DataFrame, attempts: DataFrame | None = None, resolved:
     return numbered.select("run_id", "invoke_id", "user_id", "run_start", "run_end", "status", "run_metadata")
 
 
-def run_ends(events: DataFrame) -> DataFrame:
-    """``(invoke_id, run_end)``: the latest ``run_end`` over each run and its restarts."""
-    return _run_ends(with_runs(events))
+def open_headers(headers: DataFrame) -> DataFrame:
+    """Run headers as they are when the runs start: without an end, in state ``started``."""
+    return headers.withColumns({"run_end": F.lit(None).cast("timestamp_ntz"), "status": F.lit("started")})
+
+
+def open_attempts(attempts: DataFrame) -> DataFrame:
+    """Step attempts as they are when each is entered: without an end or result, in state ``entry``."""
+    nothing = {"step_end": F.lit(None).cast("timestamp_ntz"), "step_metadata": F.lit(None).cast("string")}
+    return attempts.withColumns({**nothing, "status": F.lit("entry")})
 
 
 def run_ends_of(e: DataFrame) -> DataFrame:

@@ -89,6 +89,9 @@ def replace_table(
     write_table(df, staging, "overwrite", cluster_by=cluster_by, partition_by=partition_by)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+        if any(c.isPartition for c in spark.catalog.listColumns(old)):
+            # A renamed table's partitions still name their former folders, which the next table takes over.
+            spark.sql(f"MSCK REPAIR TABLE {old} SYNC PARTITIONS")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
     spark.sql(f"DROP TABLE IF EXISTS {old}")
     if partition_by:

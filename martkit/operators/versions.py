@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.storage import overwrite_partitions, replace_table, table_exists, write_table
+from martkit.operators.partitions import partitions_of, update_partitions
+from martkit.operators.storage import overwrite_partitions, table_exists, write_table
 
 
 def changed_versions(states: DataFrame, key: list[str], period: str, values: list[str]) -> DataFrame:
@@ -37,6 +38,11 @@ def put_periods(rows: DataFrame, table: str, period: str) -> None:
 
 
 def compact(spark: SparkSession, table: str, key: list[str], period: str) -> DataFrame:
-    """Keep only the latest version of each key; what readers of the latest versions see stays the same."""
-    latest = latest_versions(spark.table(table), key, period)
-    return replace_table(latest.repartition(period), table, partition_by=[period])
+    """Drop all but the latest version of each key; what readers of the latest versions see stays the same.
+
+    Only partitions that hold superseded versions are rewritten.
+    """
+    versions = spark.table(table)
+    last = versions.groupBy(*key).agg(F.max(period).alias(period))
+    superseded = partitions_of(versions.join(last, [*key, period], "left_anti"), period)
+    return update_partitions(spark, table, period, superseded, lambda rows: rows.join(last, [*key, period], "left_semi"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import history
+from martkit.operators.loads import merge_upsert
 from martkit.operators.storage import replace_table, write_table
-from martkit.session import run_database
+from martkit.session import run_database, stored
 from martkit.sources.tables import read_table
 
 
@@ -25,56 +26,54 @@ def run_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Run log header: one row per run, stored as ``run_log_header``."""
     database = run_database(spark, "runlog")
     events = _events(spark, folder)
-    resolved = history.with_runs(events)
+    resolved = stored(history.with_runs(events))
     details = write_table(history.step_attempts(events, resolved), f"{database}.run_log_details")
     return write_table(history.run_headers(events, details, resolved), f"{database}.run_log_header")
 
 
 def run_closeout(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run and step, the final attempt; the stored header and details are updated from it."""
+    """Per run and step, the final attempt, from a run log that is stored open and then closed."""
     database = run_database(spark, "runlog")
-    events = _events(spark, folder)
-    resolved = history.with_runs(events)
-    details = write_table(history.step_attempts(events, resolved), f"{database}.run_log_details")
-    header = write_table(history.run_headers(events, details, resolved), f"{database}.run_log_header")
-    closeout = write_table(history.run_closeout(details), f"{database}.run_closeout")
-    close_header(header, closeout, resolved, f"{database}.run_log_header")
-    close_details(details, closeout, f"{database}.run_log_details")
-    return closeout
+    resolved = stored(history.with_runs(_events(spark, folder)))
+    details, header = f"{database}.run_log_details", f"{database}.run_log_header"
+    open_run_log(resolved, header, details)
+    return close_run_log(resolved, header, details)
 
 
-def close_header(header: DataFrame, closeout: DataFrame, resolved: DataFrame, table: str) -> DataFrame:
-    """Set each run's final status (``fail`` if a step's final attempt failed) and end time.
+def open_run_log(resolved: DataFrame, header: str, details: str) -> None:
+    """Store the log as it is while runs go on: headers ``started``, and every attempt at its ``entry``.
 
     ``resolved`` is the event log with runs resolved (``history.with_runs``).
     """
+    attempts = history.step_attempts(resolved, resolved)
+    write_table(history.open_attempts(attempts), details)
+    write_table(history.open_headers(history.run_headers(resolved, attempts, resolved)), header)
+
+
+def close_run_log(resolved: DataFrame, header: str, details: str) -> DataFrame:
+    """Merge the results of steps and runs into the stored log; returns the close-out of each run and step.
+
+    Attempts that ended get their end, status and metadata. Runs that ended get the end time and ``success``, or ``fail``
+    if some step's last attempt did not succeed; others stay ``started``. Closing again changes nothing.
+    """
+    spark = resolved.sparkSession
+    results = history.step_attempts(resolved, resolved).where("step_end is not null")
+    # A step without an id can't match by "=", so it gets a key of its own for the merge.
+    keyed = lambda df: df.withColumn("_step", F.concat(F.lit("="), F.coalesce("step_id", F.lit("")), F.isnull("step_id").cast("string")))
+    closed = merge_upsert(keyed(spark.table(details)), keyed(results), ["invoke_id", "_step", "version_id"], null_safe=True)
+    attempts = replace_table(closed.drop("_step"), details)
+
+    closeout = write_table(history.run_closeout(attempts), f"{details}_closeout")
     failed = closeout.groupBy("invoke_id").agg(F.bool_or("run_failed").alias("_failed"))
-    ends = history.run_ends_of(resolved)
-    updated = (
-        header.drop("run_end")
-        .join(ends, "invoke_id", "left")
-        .join(failed, "invoke_id", "left")
-        .select(
-            "run_id",
-            "invoke_id",
-            "user_id",
-            "run_start",
-            "run_end",
-            F.when(F.col("run_end").isNull(), F.lit("started"))
-            .when(F.coalesce("_failed", F.lit(False)), F.lit("fail"))
-            .otherwise(F.lit("success"))
-            .alias("status"),
-            "run_metadata",
-        )
-    )
-    return replace_table(updated, table)
-
-
-def close_details(details: DataFrame, closeout: DataFrame, table: str) -> DataFrame:
-    """Mark the latest version of each step with its final result (already its own row)."""
-    latest = closeout.select("invoke_id", "step_id", F.col("final_version").alias("version_id"), F.lit(True).alias("_final"))
-    marked = details.join(latest, ["invoke_id", "step_id", "version_id"], "left")
-    return replace_table(marked.drop("_final"), table)
+    status = F.when(F.coalesce("_failed", F.lit(False)), "fail").otherwise("success").alias("status")
+    ends = history.run_ends_of(resolved).join(failed, "invoke_id", "left").select("invoke_id", "run_end", status)
+    replace_table(merge_upsert(spark.table(header), ends, "invoke_id", null_safe=True), header)
+    return closeout
+
+
+def run_step_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, all step attempts in order with the idle time before each, to find slow restarts."""
+    return history.step_timeline(history.attempts_by_invocation(history.with_runs(_events(spark, folder))))
 
 
 def step_duration_by_step(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +84,4 @@ def step_duration_by_step(spark: SparkSession, folder: str) -> DataFrame:
 def run_failure_rate_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and month: runs started, failed and never finished."""
     events = _events(spark, folder)
-    return history.failure_rate_by_user(history.run_headers(events, resolved=history.with_runs(events)))
+    return history.failure_rate_by_user(history.run_headers(events, resolved=stored(history.with_runs(events))))

@@ -548,3 +548,12 @@ union all select 'delete+insert', l.*, top + row_number() over (order by order_i
 union all select 'full_refresh', *, row_number() over (order by order_id) from later
 """
 )
+
+IDENTITY_COLUMN_SQL = """
+with current as (
+    select *, first_loaded < timestamp '2020-01-01' as early
+    from (select *, row_number() over (partition by id order by _loaded_at desc) as rn, min(_loaded_at) over (partition by id) as first_loaded from raw_customers)
+    where rn = 1
+)
+select id as customer_id, first_name, last_name, row_number() over (order by not early, id) as id from current
+"""

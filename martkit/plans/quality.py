@@ -7,10 +7,13 @@ runs the twenty declared checks over the stored tables, writes every violating r
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import checks
+from martkit.operators.profile import profile_columns
 from martkit.plans.marts import (
     CUSTOMERS_MART_CTE,
     ORDERS_MART_CTE,
@@ -384,3 +387,40 @@ r(model, check_name, column_name, failures) as (
 select model, check_name, column_name, failures, case when failures = 0 then 'pass' else 'fail' end as status from r
 """
 )
+
+
+PROFILED = ["raw_customers", "raw_orders", "raw_payments", "page_views", "run_events", "subscriptions"]
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls, blanks and distinct values of every column of the shop's feeds."""
+    return reduce(DataFrame.unionByName, [profile_columns(read_table(spark, folder, t), t) for t in PROFILED])
+
+
+def _profile_sql(table: str, column: str, text: bool) -> str:
+    blank = rf"count(*) filter (regexp_full_match({column}, '[ \t]*'))" if text else "cast(null as bigint)"
+    return f"select '{table}', '{column}', count(*), count(*) - count({column}), {blank}, count(distinct {column}) from {table}"
+
+
+_TEXT_COLUMNS = {
+    "raw_customers": ["first_name", "last_name"],
+    "raw_orders": ["status"],
+    "raw_payments": ["payment_method"],
+    "page_views": ["url", "referrer"],
+    "run_events": ["invoke_id", "restart_id", "user_id", "step_id", "event", "status", "metadata"],
+    "subscriptions": ["plan"],
+}
+_OTHER_COLUMNS = {
+    "raw_customers": ["id", "_loaded_at"],
+    "raw_orders": ["id", "user_id", "order_date", "_loaded_at"],
+    "raw_payments": ["id", "order_id", "amount", "_loaded_at"],
+    "page_views": ["view_id", "customer_id", "viewed_at", "received_at", "lat", "lon"],
+    "run_events": ["event_id", "ts"],
+    "subscriptions": ["subscription_id", "customer_id", "valid_from", "valid_to"],
+}
+COLUMN_PROFILE_SQL = " union all ".join(
+    _profile_sql(table, column, columns is _TEXT_COLUMNS)
+    for columns in (_TEXT_COLUMNS, _OTHER_COLUMNS)
+    for table in columns
+    for column in columns[table]
+)

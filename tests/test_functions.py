@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from martkit.functions import dates, hashing, numeric, strings, urls
 from martkit.operators.reshape import column_values, pivot_columns, slugify, star, unpivot
+from martkit.plans import columns, relational
 from martkit.sources.generators import date_spine, generate_series
 from martkit.sources.relations import find_tables, like_to_regex, union_relations
+from martkit.sources.tables import read_table
 
 
 def test_datediff_counts_boundaries(spark):
@@ -130,3 +132,18 @@ def test_union_relations_first_seen_types(spark):
     a.createOrReplaceTempView("events_x_1")
     b.createOrReplaceTempView("EVENTS_X_2")
     assert find_tables(spark, "events_x_%", exclude="%2") == ["events_x_1"]
+
+
+def test_queries_that_read_the_clock(spark, small_dir):
+    ages = columns.order_age_now(spark, small_dir).join(read_table(spark, small_dir, "raw_orders").dropDuplicates(["id"]), "id")
+    row = ages.where("order_date is not null").first()
+    assert row["age_days"] == (row["as_of"].date() - row["order_date"]).days > 0
+    lag = columns.load_lag_utc(spark, small_dir).join(read_table(spark, small_dir, "raw_orders").groupBy("id").agg(F.max("_loaded_at").alias("at"), F.count("*").alias("n")).where("n = 1"), "id").first()
+    assert lag["hours_since_load"] == (lag["now_utc"] - lag["at"]) // dt.timedelta(hours=1)
+    assert abs(lag["now_utc"] - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) < dt.timedelta(minutes=5)
+
+
+def test_any_payment_method_is_one_of_the_order(spark, small_dir):
+    methods = read_table(spark, small_dir, "raw_payments").groupBy("order_id").agg(F.collect_set("payment_method").alias("ms"), F.count("*").alias("n"))
+    got = relational.any_value_per_order(spark, small_dir).join(methods, "order_id").collect()
+    assert got and all(r["payments"] == r["n"] and (r["some_method"] in r["ms"] or not r["ms"]) for r in got)

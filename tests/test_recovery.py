@@ -68,3 +68,10 @@ def test_nearest_of_three_thousand_stores(spark):
 
     want = {v: min(stores, key=lambda s: math.dist(point(s[1], s[2]), point(lat, lon)))[0] for v, lat, lon in views}
     assert {r.view_id: r.store_id for r in got.collect()} == want
+
+
+def test_partitioned_table_is_replaced_whole(spark):
+    table = f"{run_database(spark, 'test')}.t"
+    for rows in ([(1, "x"), (2, "y")], [(3, "x"), (4, None)], [(5, "x")]):
+        got = replace_table(spark.createDataFrame(rows, "k int, part string"), table, partition_by=["part"])
+        assert sorted(map(tuple, got.collect())) == rows
