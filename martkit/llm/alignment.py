@@ -75,6 +75,8 @@ class Aligner:
         """Each word's tokens of both kinds; none if they do not spell the word."""
         a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
         b = self.b.encode([w[1:] for w in words], num_threads=1)
+        if " " in words:  # a single space at a text's end; the model adds none to nothing
+            b[words.index(" ")] = [self.b.piece_to_id("▁")]
         spelt = lambda side, ids: b"".join(map(self.bytes[side].__getitem__, ids))
         if not spelt(0, chain(*a)) == spelt(1, chain(*b)) == "".join(words).encode("utf-8", "replace"):
             for k, w in enumerate(words):
