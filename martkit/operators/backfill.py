@@ -86,6 +86,7 @@ def insert_by_period(
     target_timestamp_field: str | None = None,
     max_slices: int | None = None,
     slices_table: str | None = None,
+    slice_column: str | None = None,
 ) -> list[SliceResult]:
     """Backfill ``target_table`` with ``model(source restricted to one slice)``, slice by slice.
 
@@ -93,7 +94,9 @@ def insert_by_period(
     write itself (an ``Observation``), so a slice costs one job. A rerun resumes after the target's latest ``target_timestamp_field`` (default
     ``timestamp_field``). ``full_refresh`` empties the target first. ``max_slices`` stops after
     that many slices, leaving the rest for a later run. ``slices_table`` names a table to which the slices
-    of this run are added when it ends or fails, each with its edges and inserted rows.
+    of this run are added when it ends or fails, each with its edges and inserted rows. With ``slice_column``
+    each row keeps the start of the slice that inserted it. Rows and their count (``slice_counts``) are then committed
+    together and agree wherever a run is killed.
     """
     target_ts = target_timestamp_field or timestamp_field
     if full_refresh and table_exists(spark, target_table):
@@ -109,7 +112,7 @@ def insert_by_period(
     )
     results: list[SliceResult] = []
     try:
-        _insert_slices(spark, edges, source, model, target_table, timestamp_field, start, stop, period, max_slices, results)
+        _insert_slices(spark, edges, source, model, target_table, timestamp_field, start, stop, period, max_slices, results, slice_column)
     finally:
         if slices_table and results:
             rows = spark.createDataFrame([astuple(r) for r in results], SLICE_COLUMNS)
@@ -117,16 +120,23 @@ def insert_by_period(
     return results
 
 
-def _insert_slices(spark, edges, source, model, target_table, timestamp_field, start, stop, period, max_slices, results) -> None:
+def _insert_slices(spark, edges, source, model, target_table, timestamp_field, start, stop, period, max_slices, results, slice_column) -> None:
     for edge in edges:
         if max_slices is not None and len(results) >= max_slices:
             break
         i = int(edge["id"])
         counter = Observation(f"slice_{i}")
         rows = model(source.where(period_filter(timestamp_field, start, i, period, stop)))
+        if slice_column:
+            rows = rows.withColumn(slice_column, F.lit(edge["lo"]).cast("timestamp_ntz"))
         rows = rows.observe(counter, F.count(F.lit(1)).alias("rows"))
         if not table_exists(spark, target_table):
             write_table(rows, target_table)
         else:
             rows.select(*spark.table(target_table).columns).write.mode("append").insertInto(target_table)
         results.append(SliceResult(i, edge["lo"], edge["hi"], int(counter.get["rows"])))
+
+
+def slice_counts(table: DataFrame, slice_column: str) -> DataFrame:
+    """The rows that each slice inserted, read from the rows themselves; slices without rows are absent."""
+    return table.groupBy(slice_column).agg(F.count(F.lit(1)).alias("rows_inserted"))

@@ -316,3 +316,15 @@ def failure_count(kind: str, result: DataFrame) -> Column:
         b = F.count_if(F.col("which_diff") == "b_minus_a")
         return (F.count(F.lit(1)) + F.abs(a - b)).cast("bigint")
     return F.count(F.lit(1)).cast("bigint")
+
+
+def failed_row_checks(df: DataFrame, conditions: dict[tuple[str, str], Column]) -> DataFrame:
+    """All row checks of a table in one scan: ``check_name, column_name, violation`` for each check that a row fails.
+
+    ``conditions`` gives for each ``(check_name, column_name)`` when a row fails it; NULL means it doesn't. The violation is the
+    row as JSON.
+    """
+    failed = [F.when(fails, F.struct(F.lit(c).alias("check_name"), F.lit(col).alias("column_name"))) for (c, col), fails in conditions.items()]
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    rows = df.select(F.array_compact(F.array(*failed)).alias("_failed"), "*").where(F.size("_failed") > 0)
+    return rows.select(row.alias("violation"), F.inline("_failed")).select("check_name", "column_name", "violation")

@@ -395,16 +395,17 @@ def _dated_orders_mart(spark: SparkSession, folder: str, database: str) -> DataF
 def orders_backfill_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Daily order totals backfilled one committed week at a time, resumable after a stop.
 
-    Table ``daily_orders_slices`` records the rows inserted per week.
+    Each stored row keeps the start of its week's slice; view ``daily_orders_slices`` counts the rows of each.
     """
     database = run_database(spark, "shop")
     source = _dated_orders_mart(spark, folder, database)
     table = f"{database}.daily_orders"
     insert_by_period(
         spark, source, daily_order_totals, table, "order_date", BACKFILL_START, BACKFILL_STOP, "week",
-        slices_table=f"{table}_slices",
+        slice_column="slice_start",
     )
-    return spark.table(table)
+    spark.sql(f"CREATE VIEW {table}_slices AS SELECT slice_start, count(*) AS rows_inserted FROM {table} GROUP BY slice_start")
+    return spark.table(table).drop("slice_start")
 
 
 def period_boundaries(spark: SparkSession, folder: str) -> DataFrame:

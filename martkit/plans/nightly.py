@@ -18,7 +18,7 @@ from martkit.operators.history import RunLog
 from martkit.operators.storage import replace_table, table_exists, write_table
 from martkit.plans.marts import build_customers_mart, build_orders_mart
 from martkit.plans.loads import store_customers_mart
-from martkit.plans.quality import declared_checks, quality_report, violations_of
+from martkit.plans.quality import declared_violations, quality_report
 from martkit.plans.staging import staged_customers, staged_orders, staged_payments
 from martkit.session import run_database
 from martkit.sources.seeds import RAW_SCHEMAS, read_feed, seed_tables
@@ -50,9 +50,9 @@ def _step_actions(spark: SparkSession, folder: str, db: str) -> dict[str, Callab
         _store(seed_tables(spark, feeds, db), f"{db}.seed_counts")
 
     def checks_step():
-        suite = declared_checks(t("stg_customers"), t("stg_orders"), t("stg_payments"), t("customers"), t("orders"))
-        kept = _store(violations_of(suite), f"{db}.check_violations")
-        _store(quality_report(spark, suite, kept), f"{db}.quality_report")
+        models = {name: t(name) for name in ("stg_customers", "stg_orders", "stg_payments", "customers", "orders")}
+        kept = _store(declared_violations(models), f"{db}.check_violations")
+        _store(quality_report(spark, kept), f"{db}.quality_report")
 
     return {
         "seed.raw_shop": seed,

@@ -264,60 +264,50 @@ def check_not_empty_string(spark: SparkSession, folder: str) -> DataFrame:
 CHECK_NOT_EMPTY_STRING_SQL = "select * from raw_customers where first_name = ''"
 
 
-def declared_checks(stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame, customers: DataFrame, orders: DataFrame):
-    """The shop's twenty declared checks as ``(model, check_name, column_name, kind, violations)``."""
-    suite = []
-    for model, df, key in [
-        ("stg_customers", stg_customers, "customer_id"),
-        ("stg_orders", stg_orders, "order_id"),
-        ("stg_payments", stg_payments, "payment_id"),
-        ("customers", customers, "customer_id"),
-        ("orders", orders, "order_id"),
-    ]:
-        suite.append((model, "unique", key, "rows", checks.check_unique(df, key)))
-        suite.append((model, "not_null", key, "rows", checks.check_not_null(df, key)))
-    suite.append(("stg_orders", "accepted_values", "status", "rows", _off_list(stg_orders, "status", ORDER_STATUSES)))
-    suite.append(("orders", "accepted_values", "status", "rows", _off_list(orders, "status", ORDER_STATUSES)))
-    suite.append(("stg_payments", "accepted_values", "payment_method", "rows", _off_list(stg_payments, "payment_method", PAYMENT_METHODS)))
-    for col in ["customer_id", "amount", *[f"{m}_amount" for m in PAYMENT_METHODS]]:
-        suite.append(("orders", "not_null", col, "rows", checks.check_not_null(orders, col)))
-    suite.append(
-        ("orders", "relationships", "customer_id", "rows", checks.check_relationships(orders, "customer_id", customers, "customer_id"))
-    )
-    return suite
-
+_KEYS = {"stg_customers": "customer_id", "stg_orders": "order_id", "stg_payments": "payment_id", "customers": "customer_id", "orders": "order_id"}
+_ACCEPTED = {
+    "stg_orders": {"status": ORDER_STATUSES},
+    "orders": {"status": ORDER_STATUSES},
+    "stg_payments": {"payment_method": PAYMENT_METHODS},
+}
+_REQUIRED = {"orders": ["customer_id", "amount", *[f"{m}_amount" for m in PAYMENT_METHODS]]}
 
-def _off_list(df: DataFrame, column: str, values: list[str]) -> DataFrame:
-    """Rows with a non-NULL value outside ``values`` (the row-level form of accepted_values)."""
-    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(values))
+#: The shop's twenty declared checks as ``(model, check_name, column_name)``.
+DECLARED_CHECKS = [
+    *[(model, check, key) for model, key in _KEYS.items() for check in ("unique", "not_null")],
+    *[(model, "accepted_values", column) for model, columns in _ACCEPTED.items() for column in columns],
+    *[(model, "not_null", column) for model, columns in _REQUIRED.items() for column in columns],
+    ("orders", "relationships", "customer_id"),
+]
 
 
-def violations_of(suite) -> DataFrame:
-    """Every violating row of every check in one DataFrame, the row itself kept as JSON.
+def declared_violations(models: dict[str, DataFrame]) -> DataFrame:
+    """Every violation of every declared check: ``model, check_name, column_name, violation`` (as JSON).
 
-    Columns: ``model, check_name, column_name, violation``. Written once, it keeps the evidence of
-    all checks for inspection in a single table.
+    All row checks of a model share one scan; repeated keys and unknown customers need a shuffle each.
     """
-    out = None
-    for model, check_name, column, _, violations in suite:
-        rows = violations.select(
-            F.lit(model).alias("model"),
-            F.lit(check_name).alias("check_name"),
-            F.lit(column).alias("column_name"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in violations.columns])).alias("violation"),
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
-
-def quality_report(spark: SparkSession, suite, violations: DataFrame) -> DataFrame:
+    found = []
+    for model, key in _KEYS.items():
+        fails = {("not_null", c): F.col(c).isNull() for c in [key, *_REQUIRED.get(model, [])]}
+        fails |= {("accepted_values", c): ~F.col(c).isin(values) for c, values in _ACCEPTED.get(model, {}).items()}
+        found.append(checks.failed_row_checks(models[model], fails).select(F.lit(model).alias("model"), "*"))
+        found.append(_as_violations(checks.check_unique(models[model], key), model, "unique", key))
+    orphans = checks.check_relationships(models["orders"], "customer_id", models["customers"], "customer_id")
+    found.append(_as_violations(orphans, "orders", "relationships", "customer_id"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _as_violations(rows: DataFrame, model: str, check: str, column: str) -> DataFrame:
+    names = {"model": model, "check_name": check, "column_name": column}
+    return rows.select(*[F.lit(v).alias(k) for k, v in names.items()], F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("violation"))
+
+
+def quality_report(spark: SparkSession, violations: DataFrame) -> DataFrame:
     """One row per declared check: ``model, check_name, column_name, failures, status``.
 
     ``failures`` is the number of violating rows (for ``unique``, of repeated values).
     """
-    declared = spark.createDataFrame(
-        [(m, c, col) for m, c, col, _, _ in suite], "model string, check_name string, column_name string"
-    )
+    declared = spark.createDataFrame(DECLARED_CHECKS, "model string, check_name string, column_name string")
     keys = ["model", "check_name", "column_name"]
     counts = violations.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures"))
     return declared.join(counts, keys, "left").select(
@@ -345,11 +335,8 @@ def build_shop_models(spark: SparkSession, folder: str, database: str) -> dict[s
 
 def run_declared_checks(spark: SparkSession, models: dict[str, DataFrame], database: str) -> DataFrame:
     """Run the declared checks over stored models, keep the violations, return the report."""
-    suite = declared_checks(
-        models["stg_customers"], models["stg_orders"], models["stg_payments"], models["customers"], models["orders"]
-    )
-    kept = write_table(violations_of(suite), f"{database}.check_violations")
-    return quality_report(spark, suite, kept)
+    kept = write_table(declared_violations(models), f"{database}.check_violations")
+    return quality_report(spark, kept)
 
 
 def shop_quality_report(spark: SparkSession, folder: str) -> DataFrame:

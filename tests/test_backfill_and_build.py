@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.backfill import insert_by_period, period_boundaries
+from martkit.operators.backfill import insert_by_period, period_boundaries, slice_counts
 from martkit.operators import history
 from martkit.plans import nightly
 from martkit.plans.loads import daily_order_totals
@@ -44,6 +44,28 @@ def test_backfill_stop_resume_and_refresh(spark):
     assert spark.table(table).agg(F.max("order_date")).first()[0] < dt.date(2018, 2, 1)
 
 
+def test_rows_and_slice_counts_agree_after_a_kill(spark):
+    table, src = f"{run_database(spark, 'test')}.daily", _orders(spark)
+    span = ("order_date", "2017-12-31", "2018-04-01", "week")
+    calls = []
+
+    def dies_in_the_third_slice(rows):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return daily_order_totals(rows)
+
+    with pytest.raises(KeyboardInterrupt):
+        insert_by_period(spark, src, dies_in_the_third_slice, table, *span, slice_column="slice")
+    for _ in range(2):
+        stored = spark.table(table)
+        counts = {r["slice"]: r["rows_inserted"] for r in slice_counts(stored, "slice").collect()}
+        assert sum(counts.values()) == stored.count()
+        assert all(lo < dt.datetime.combine(r["order_date"], dt.time()) <= lo + dt.timedelta(7) for r in stored.collect() for lo in [r["slice"]])
+        results = insert_by_period(spark, src, daily_order_totals, table, *span, slice_column="slice")
+    assert sum(r.rows_inserted for r in results) == 0 and len(counts) > 2
+
+
 def test_nightly_build_resumes_from_failed_step(spark, small_dir):
     db = run_database(spark, "test")
     with pytest.raises(RuntimeError):
