@@ -22,12 +22,13 @@ from pyspark.sql.types import DoubleType
 
 from martkit.llm import arrays
 from martkit.llm.columns import col
+from martkit.llm.joins import sent_if_small
 from martkit.llm.components import connected_components
 from martkit.session import stored
 
 REGISTERS, BAND = 100, 5
 SPACING = 1.01  # ratio of neighbouring register values
-BLOCK_TEXTS, BLOCK_BYTES = 400, 8 << 20
+BLOCK_TEXTS, BLOCK_BYTES = 400, 2 << 20
 BLOCK_SKETCHES = 1000
 MAYBE = 0.5  # estimated similarity from which texts go to the same group
 
@@ -237,10 +238,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     ids = groups.withColumnRenamed("node", "key").join(sets.select("key", "id"), "key").withColumnRenamed("component", "grp")
     texts = ids.join(docs.withColumnRenamed("id", "i"), F.col("id").eqNullSafe(F.col("i"))).select("key", "grp", "text")
     texts = stored(texts.dropDuplicates(["key", "text"]))
-    blocks = texts.groupBy("grp").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("blocks")
-    )
-    texts = texts.join(blocks, "grp").withColumn("home", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    in_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    # Only groups of several blocks need their number; these are few, so texts are mostly not shuffled to learn it.
+    blocks = stored(texts.groupBy("grp").agg(in_blocks.alias("blocks")).filter("blocks > 1"))
+    texts = texts.join(sent_if_small(blocks), "grp", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    texts = texts.withColumn("home", F.pmod(F.xxhash64("key"), F.col("blocks")))
 
     compare, schema = _exact_links(words, alike), "a binary, b binary"
     inside = texts.withColumns({"component": F.col("key"), "guest": F.lit(False)})
@@ -254,7 +256,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         largest = sizes.groupBy("grp").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
         wide = stored(wide.join(largest, "grp"))
         guests = wide.filter("component != largest")
-        tours = guests.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("tours"))
+        tours = guests.groupBy("grp").agg(in_blocks.alias("tours"))
         hosts = wide.join(tours, "grp").withColumn("tour", F.explode(F.sequence(F.lit(0), F.col("tours") - 1)))
         guests = guests.join(tours, "grp").withColumn("tour", F.pmod(F.xxhash64("key", F.lit(1)), F.col("tours")))
         guests = guests.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("`to` != home")
