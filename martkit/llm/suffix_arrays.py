@@ -22,7 +22,7 @@ from martkit.session import stored
 
 WINDOW, GRAM = 50, 20
 _REACH = WINDOW - GRAM  # how far before an anchor the strings begin that it stands for
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 512 << 10
 
 
 # Induced sorting
