@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,8 +127,17 @@ def mixed_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "domain", "lang", "source", "mix.*")
 
 
-def documents_with_pseudonyms(spark: SparkSession, folder: str, key: str = "corpus-pseudonyms") -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of the session's setting ``spark.martkit.pseudonymKey``, or else one drawn at random.
+
+    With a random key equal values stay linked within the run, and nobody can lead pseudonyms back to them later.
+    """
+    return spark.conf.get("spark.martkit.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def documents_with_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All documents with keyed pseudonyms in place of personal data, and how many each has."""
+    key = key or pseudonym_key(spark)
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, key, count="n_replaced")
 

@@ -60,6 +60,7 @@ class Matcher:
                 half = len(word) // 2
                 self.pieces |= {(True, word[:half]), (False, word[-half:])}
         self.sizes = sorted({len(p) for _, p in self.pieces})
+        self.longest = max((len(w) + _edits(len(w)) for w in self.words), default=0)  # of misspelled entries
         self.known: dict[int, int] = {}
 
     def near(self, word: str) -> bool:
@@ -82,7 +83,7 @@ class Matcher:
     def match(self, word: str) -> int:
         if word in self.words or any(word[:n] in self.stems for n in self.stem_sizes):
             return _EXACT
-        if len(word) > 3 and any((True, word[:n]) in self.pieces or (False, word[-n:]) in self.pieces for n in self.sizes):
+        if 3 < len(word) <= self.longest and any((True, word[:n]) in self.pieces or (False, word[-n:]) in self.pieces for n in self.sizes):
             return _FUZZY * self.near(word)
         return 0
 
@@ -97,7 +98,7 @@ class Matcher:
         found = np.zeros(len(keys), np.int8)
         for k, (key, a, b) in enumerate(zip(keys.tolist(), starts[example].tolist(), ends[example].tolist())):
             if (hit := self.known.get(key)) is None:
-                hit = self.known[key] = self.match(joined[a:b]) if b - a <= 64 else 0
+                hit = self.known[key] = self.match(joined[a:b])
             found[k] = hit
         hits = np.flatnonzero(found[which]) if len(which) else np.zeros(0, np.int64)
         first = np.searchsorted(starts, at)

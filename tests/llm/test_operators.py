@@ -216,3 +216,9 @@ def test_good_documents_score_higher(spark, mid_dir):
     scores = queries.cross_entropy_difference(spark, mid_dir).join(labels, "doc_id").groupBy("quality").agg(F.avg("score")).collect()
     by = {r[0]: r[1] for r in scores}
     assert by[1] > by[0]
+
+
+def test_long_words_match_their_stem():
+    # a made-up lexicon and misspellings
+    matcher = toxicity.Matcher(("idio*", "moron"))
+    assert matcher.features(["you idi" + "o" * 70 + "t", "a m0ron", "a" * 100_000])[:, 1:5].astype(bool).any(1).tolist() == [True, True, False]
