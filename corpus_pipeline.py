@@ -17,7 +17,6 @@ from martkit.llm.columns import fresh
 from martkit.session import stored
 
 TOXIC = 0.3  # documents with this score or more are rejected
-PSEUDONYM_KEY = "corpus-pseudonyms"
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +38,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with pseudonyms in place of personal data and the new length in ``n_chars``."""
-    found = pseudonyms.pseudonymize(docs, PSEUDONYM_KEY)
+    """All documents, with pseudonyms in place of personal data and the new length in ``n_chars``, if there is one."""
+    found = pseudonyms.pseudonymize(docs, queries.pseudonym_key(spark))
+    if "n_chars" not in docs.columns:
+        return found
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
