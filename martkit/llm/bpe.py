@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
 
@@ -102,7 +103,7 @@ class Vocabulary:
                 i += 1
             else:
                 j += 1
-        if len(self.fits) >= 2_000_000:
+        if len(self.fits) >= 500_000:
             self.fits.clear()
         self.fits[a, b] = fits
         return fits
@@ -222,16 +223,20 @@ def encode(text: Column, vocabulary) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         v = _vocabulary(vocabulary.value)
-        found = [np.zeros(0, np.int32)]
-        counts = [np.zeros(1, np.int64)]
-        for first, end, _, _ in arrays.text_chunks(texts):
-            some, sizes = _encode(v, [t or "" for t in texts[first:end].to_pylist()])
-            found.append(some)
-            counts.append(sizes)
-        ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+        for texts in batches:
+            found = [np.zeros(0, np.int32)]
+            counts = [np.zeros(1, np.int64)]
+            for first, end, _, _ in arrays.text_chunks(texts):
+                some, sizes = _encode(v, [t or "" for t in texts[first:end].to_pylist()])
+                found.append(some)
+                counts.append(sizes)
+            ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+        # The worker lives on for other tasks, which need the memory.
+        v.forget()
+        v.fits.clear()
 
     return ids(text.cast("string"))
 

@@ -9,6 +9,7 @@ quotation marks it counts as quoted. A logistic model weighs the hits of the who
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -202,7 +203,10 @@ def toxicity_scores(docs: DataFrame, model: Model, into: str, text: str = "text"
     """
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(1 / (1 + np.exp(-np.clip(_features(texts, model.entries) @ np.array(model.weights), -30, 30))))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            logit = _features(texts, model.entries) @ np.array(model.weights)
+            yield pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
+        _matcher(model.entries).known.clear()  # the worker lives on for other tasks, which need the memory
 
     return docs.withColumn(into, score(col(text).cast("string")))
