@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martkit.llm import arrays
 
 _END = "Ā"  # stands for the end of a word, after characters 0 to 255 that stand for bytes
-_MOST_WORDS = 400_000  # words whose tokens a worker remembers; beyond it, it starts anew
+_MOST_WORDS = 150_000  # words whose tokens a worker remembers; beyond it, it starts anew
 
 
 def _byte_names() -> dict[str, str]:
@@ -49,8 +49,6 @@ class Vocabulary:
 
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.by_text = {plain(k): v for k, v in model["vocab"].items() if k not in self.special}
-        entries = {v: k for k, v in model["vocab"].items()} | {v: k for k, v in self.special.items()}
-        self.entries = [entries.get(i, "") for i in range(max(entries) + 1)]
         self.merged: dict[tuple[int, int], tuple[int, int]] = {}  # pair: order of the merge, what it makes
         self.made: dict[int, tuple[int, int, int]] = {}  # entry: order of its merge, left and right part
         for order, pair in enumerate(model["merges"]):
@@ -148,6 +146,15 @@ def _vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
+@lru_cache(maxsize=1)
+def _entry_table(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all entries in a row, each with a space after it, and where each begins; an empty one ends the table."""
+    spec = json.loads(text)
+    entries = {v: k for k, v in spec["model"]["vocab"].items()} | {x["id"]: x["content"] for x in spec["added_tokens"]}
+    parts = [(entries[i] + " ").encode() if entries.get(i) else b"" for i in range(max(entries) + 1)] + [b""]
+    return np.frombuffer(b"".join(parts), np.uint8), np.r_[0, np.cumsum([len(e) for e in parts])]
+
+
 def _split(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of words: contractions, runs of letters, single numbers, runs of other characters."""
     kind = arrays.character_classes()[codes]
@@ -246,15 +253,14 @@ def decode(ids: Column, vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def texts(tokens: pa.Array) -> pa.Array:
-        entries = [(e + " ").encode() if e else b"" for e in _vocabulary(vocabulary.value).entries] + [b""]
-        table = np.frombuffer(b"".join(entries), np.uint8)
-        offsets = np.r_[0, np.cumsum([len(e) for e in entries])]
+        table, offsets = _entry_table(vocabulary.value)
+        unknown = len(offsets) - 2
         values = tokens.values.to_numpy(zero_copy_only=False)
         ends = np.asarray(tokens.offsets)
 
         def text(k: int) -> bytes:
             some = values[ends[k] : ends[k + 1]]
-            some = np.where((some < 0) | (some >= len(entries)), len(entries) - 1, some).astype(np.int64)
+            some = np.where((some < 0) | (some >= unknown), unknown, some).astype(np.int64)
             sizes = offsets[some + 1] - offsets[some]
             upto = np.cumsum(sizes)
             where = np.repeat(offsets[some] - upto + sizes, sizes) + np.arange(sizes.sum())
