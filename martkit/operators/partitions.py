@@ -46,7 +46,7 @@ def update_partitions(
     filled = partitions_of(state, partition)
     if stray := set(filled) - set(values):
         raise ValueError(f"rows for partitions that are not being replaced: {sorted(map(str, stray))[:5]}")
-    overwrite_partitions(state.repartition(partition), table)
+    overwrite_partitions(state.hint("rebalance", partition), table)  # splits large partitions between tasks
     for value in set(values) - set(filled):
         literal = "null" if value is None else f"'{value}'"
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition} = {literal})")

@@ -27,22 +27,41 @@ def latest_versions(versions: DataFrame, key: list[str], period: str) -> DataFra
     return last.select(*key, "_last.*").select(*versions.columns)
 
 
-def put_periods(rows: DataFrame, table: str, period: str) -> None:
-    """Write each period of ``rows`` as its own partition of ``table``; partitions of other periods stay as they are."""
+def put_periods(rows: DataFrame, table: str, period: str, cluster_by: list[str] | None = None) -> None:
+    """Write each period of ``rows`` as its own partition of ``table``; partitions of other periods stay as they are.
+
+    Large periods are split between tasks, and files are sorted by ``cluster_by``. Columns that the table lacks are
+    added to it, NULL in its older rows; columns that ``rows`` lack are NULL in the new ones.
+    """
     spark = rows.sparkSession
-    dealt = rows.select(*[c for c in rows.columns if c != period], period).repartition(period)
-    if table_exists(spark, table):
+    columns = [c for c in rows.columns if c != period]
+    if exists := table_exists(spark, table):
+        have = spark.table(table).schema
+        if added := [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in have.names]:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+            spark.catalog.refreshTable(table)
+        rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in have if f.name not in rows.columns})
+        columns = [c for c in spark.table(table).columns if c != period]
+    dealt = rows.select(*columns, period).hint("rebalance", period).sortWithinPartitions(period, *cluster_by or [])
+    if exists:
         overwrite_partitions(dealt, table)
     else:
         write_table(dealt, table, partition_by=[period])
+        if cluster_by:
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('clustering_key' = '{','.join(cluster_by)}')")
 
 
-def compact(spark: SparkSession, table: str, key: list[str], period: str) -> DataFrame:
+def compact(spark: SparkSession, table: str, key: list[str], period: str, latest_by: str | None = None) -> DataFrame:
     """Drop all but the latest version of each key; what readers of the latest versions see stays the same.
 
-    Only partitions that hold superseded versions are rewritten.
+    The latest version is that with the greatest ``latest_by``, by default the period. Only partitions that hold
+    superseded versions are rewritten.
     """
+    order = latest_by or period
     versions = spark.table(table)
-    last = versions.groupBy(*key).agg(F.max(period).alias(period))
-    superseded = partitions_of(versions.join(last, [*key, period], "left_anti"), period)
-    return update_partitions(spark, table, period, superseded, lambda rows: rows.join(last, [*key, period], "left_semi"))
+    last = versions.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(F.max(order).alias("_last"))
+    same = F.col(order).eqNullSafe(F.col("_last"))
+    for k in key:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    superseded = partitions_of(versions.join(last, same, "left_anti"), period)
+    return update_partitions(spark, table, period, superseded, lambda rows: rows.join(last, same, "left_semi"))

@@ -1,8 +1,8 @@
-"""The order mart closed day by day, with late payments and states re-opening orders of days already closed.
+"""The order mart closed day by day or month by month, with late payments and states re-opening earlier orders.
 
-The mart is kept as a version table: closing a day adds the orders that are new or changed by what arrived
-that day. Days that wait to be closed, be it one or a thousand, are worked out in one job, because an order's
-states and running payment totals by day of arrival give its mart row at the end of every day.
+The mart is kept as a version table: closing a day or month adds the orders that are new or changed by what
+arrived in it. Periods that wait to be closed, be it one or a thousand, are worked out in one job, because an
+order's states and running payment totals by time of arrival give its mart row at the end of every period.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.dedupe import latest_by_key
@@ -26,13 +26,29 @@ from martkit.sources.tables import read_table
 #: Table property: all arrivals up to the end of this day are in the table.
 CLOSED_UNTIL = "closed_until"
 NEVER = dt.date(1900, 1, 1)
+#: The day on which the feeds began.
+FIRST_DAY = dt.date(2018, 1, 1)
 
 _AMOUNTS = [f"{m}_amount" for m in PAYMENT_METHODS] + ["amount"]
 
 
-def mart_by_day(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
-    """The order mart's row of each order at the end of each day (``updated_on``) on which it changed."""
-    day = F.to_date("_loaded_at").alias("updated_on")
+def _period_end(every: str, closed: dt.date, until: dt.date) -> Column:
+    """The last day of the period in which a row arrived.
+
+    A month that is closed in parts has a period for each part, so that ``closed`` and ``until`` always end one.
+    The first month takes in what arrived before it.
+    """
+    day = F.to_date("_loaded_at")
+    if every == "day":
+        return day
+    if every != "month":
+        raise ValueError(f"orders are closed every day or month, not every {every}")
+    return F.when(day <= F.lit(closed), F.lit(closed)).otherwise(F.least(F.last_day(F.greatest(day, F.lit(FIRST_DAY))), F.lit(until)))
+
+
+def mart_by_period(raw_orders: DataFrame, raw_payments: DataFrame, period_end: Column) -> DataFrame:
+    """The order mart's row of each order at the end of each period (``updated_on``) in which it changed."""
+    day = period_end.alias("updated_on")
     state = F.struct(F.col("user_id").alias("customer_id"), "order_date", "status")
     states = raw_orders.groupBy(F.col("id").alias("order_id"), day).agg(F.max_by(state, "_loaded_at").alias("state"))
 
@@ -67,12 +83,13 @@ def closed_until(spark: SparkSession, table: str) -> dt.date:
 
 
 def close_days(
-    spark: SparkSession, raw_orders: DataFrame, raw_payments: DataFrame, table: str, until: dt.date, log: RunLog | None = None
+    spark: SparkSession, raw_orders: DataFrame, raw_payments: DataFrame, table: str, until: dt.date, log: RunLog | None = None, every: str = "day"
 ) -> None:
-    """Close all open days up to ``until``: one partition for each day, with its new and changed orders.
+    """Close all open days up to ``until``: one partition for each day or month, with its new and changed orders.
 
-    Days that are closed already stay as they are. After a stop between the write and its mark, the same days
-    are written again, with equal partitions. New orders get identity values after those of earlier days.
+    Days that are closed already stay as they are, so ``until`` should be a day whose arrivals are complete. After
+    a stop between the write and its mark, the same days are written again; partitions that only the stopped run
+    had are dropped. New orders get identity values after those of earlier periods.
     """
     closed = closed_until(spark, table)
     if until <= closed:
@@ -85,7 +102,7 @@ def close_days(
         seen_o = seen_o.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi")
         seen_p = seen_p.join(touched, "order_id", "left_semi")
         largest = spark.table(table).where(F.col("updated_on") <= F.lit(closed)).agg(F.max("id")).first()[0] or 0
-    versions = mart_by_day(seen_o, seen_p)
+    versions = mart_by_period(seen_o, seen_p, _period_end(every, closed, until))
     versions = versions.withColumn("inserted_on", F.min("updated_on").over(Window.partitionBy("order_id")))
     after = F.lit(closed)
     new = versions.where((F.col("updated_on") == F.col("inserted_on")) & (F.col("inserted_on") > after))
@@ -93,22 +110,38 @@ def close_days(
     if largest:
         ids = ids.union(spark.table(table).where(F.col("updated_on") <= after).join(touched, "order_id", "left_semi").select("order_id", "id").distinct())
     rows = versions.where(F.col("updated_on") > after).join(ids, "order_id")
-    put_periods(rows.select(*ORDER_MART_COLUMNS, "inserted_on", "id", "updated_on"), table, "updated_on")
+    put_periods(rows.select(*ORDER_MART_COLUMNS, "inserted_on", "id", "updated_on"), table, "updated_on", ["order_id"])
+    _drop_unfinished(spark, table, every, closed, until)
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CLOSED_UNTIL}' = '{until}')")
     if log:
-        _log_days(log, spark.table(table).where(F.col("updated_on") > after))
+        _log_periods(log, spark.table(table).where(F.col("updated_on") > after))
 
 
-def _log_days(log: RunLog, written: DataFrame) -> None:
-    """One run for each day that changed the mart, with the rows that it wrote."""
+def _drop_unfinished(spark: SparkSession, table: str, every: str, closed: dt.date, until: dt.date) -> None:
+    """Drop what a stopped run wrote for periods that end on other days than those of this run."""
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        end = dt.date.fromisoformat(row[0].split("=")[1])
+        inner = every == "day" or (end + dt.timedelta(days=1)).day == 1
+        if end > until or (closed < end < until and not inner):
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (updated_on = '{end}')")
+
+
+def _log_periods(log: RunLog, written: DataFrame) -> None:
+    """One run for each period that changed the mart, with the rows that it wrote."""
     for r in written.groupBy("updated_on").count().orderBy("updated_on").collect():
-        invoke = log.start_run(json.dumps({"day": str(r["updated_on"])}))
+        invoke = log.start_run(json.dumps({"until": str(r["updated_on"])}))
         log.enter(invoke, "model.shop.orders")
         log.exit(invoke, "model.shop.orders", "success", json.dumps({"rows": r["count"]}))
         log.end_run(invoke, "success", flush=False)
     log.flush()
 
 
+def last_arrival(raw_orders: DataFrame, raw_payments: DataFrame) -> dt.date:
+    """The last day on which an order or payment arrived; ``FIRST_DAY`` if none did."""
+    arrivals = raw_orders.select("_loaded_at").union(raw_payments.select("_loaded_at"))
+    return arrivals.agg(F.max(F.to_date("_loaded_at"))).first()[0] or FIRST_DAY
+
+
 def current_orders(spark: SparkSession, table: str) -> DataFrame:
     """The mart as of the last closed day: the latest version of each order."""
     latest = latest_versions(spark.table(table), ["order_id"], "updated_on")
@@ -119,9 +152,8 @@ def orders_mart_incremental_late(spark: SparkSession, folder: str) -> DataFrame:
     """The order mart after closing every day of arrivals, with the days on which each order came and last changed."""
     database = run_database(spark, "shop")
     raw_o, raw_p = read_table(spark, folder, "raw_orders"), read_table(spark, folder, "raw_payments")
-    last = raw_o.select("_loaded_at").union(raw_p.select("_loaded_at")).agg(F.max(F.to_date("_loaded_at"))).first()[0]
     log = RunLog(spark, f"{database}.run_events", user_id="martkit")
-    close_days(spark, raw_o, raw_p, f"{database}.orders", last or dt.date(2018, 1, 1), log)
+    close_days(spark, raw_o, raw_p, f"{database}.orders", last_arrival(raw_o, raw_p), log)
     return current_orders(spark, f"{database}.orders")
 
 

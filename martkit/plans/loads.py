@@ -8,10 +8,9 @@ loaded after it the batch, as they would arrive night after night.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import checks
@@ -30,7 +29,8 @@ from martkit.operators.loads import (
 )
 from martkit.operators.ordering import add_dense_ids
 from martkit.operators.partitions import partitions_of, partitions_with_keys, update_partitions
-from martkit.operators.storage import replace_table, table_exists, write_table
+from martkit.operators.storage import replace_table, write_table
+from martkit.plans.late_orders import close_days, current_orders, last_arrival
 from martkit.plans.marts import CUSTOMERS_MART_CTE, ORDERS_MART_CTE, build_orders_mart, customers_mart_from, orders_mart_from
 from martkit.plans.staging import MONEY, staged_customers, staged_orders, staged_payments
 from martkit.session import run_database
@@ -258,104 +258,21 @@ def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
 RAW_SCHEMAS_COLUMNS = {name: [c.strip().split(" ")[0] for c in ddl.split(",")] for name, ddl in RAW_SCHEMAS.items()}
 
 
-def _month_ends(raw_orders: DataFrame, raw_payments: DataFrame) -> list[dt.datetime]:
-    last = raw_orders.select("_loaded_at").unionByName(raw_payments.select("_loaded_at")).agg(F.max("_loaded_at")).first()[0]
-    ends = []
-    year, month = 2018, 1
-    while True:
-        ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
-        ends.append(dt.datetime(ny, nm, 1))
-        if last is None or dt.datetime(ny, nm, 1) > last:
-            break
-        year, month = ny, nm
-    return ends
-
-
-def _store_batch(df: DataFrame, table: str) -> DataFrame:
-    spark = df.sparkSession
-    return replace_table(df, table) if table_exists(spark, table) else write_table(df, table)
-
-
 def run_incremental_orders(
     spark: SparkSession, raw_orders: DataFrame, raw_payments: DataFrame, table: str, log: RunLog | None = None
 ) -> DataFrame:
-    """Keep ``table`` as the order mart by one change-detecting merge per month of arrivals.
+    """Keep the order mart in version table ``table``, one partition for each month of arrivals; returns the mart.
 
-    Run k takes raw rows loaded before the end of month k, recomputes the mart rows of the
-    orders touched by that month's arrivals, and merges them on ``order_id``; a change to or from
-    NULL counts (payments arriving later fill amounts that were NULL). New orders get
-    identity values after the current maximum; updated orders keep theirs. The run log is
-    written once, when the job ends or fails.
+    A month adds the orders that are new or whose mart row differs, NULLs included, from the one before; an order
+    keeps the identity value that it was inserted with. All months since the last run are worked out in one job
+    and written once, so a run costs what has arrived, not what is stored.
     """
-    try:
-        _monthly_runs(spark, raw_orders, raw_payments, table, log)
-    finally:
-        if log:
-            log.flush()
-    return spark.table(table)
-
-
-#: Table property: arrivals before this time are merged for good.
-LOADED_UNTIL = "loaded_until"
-
-
-def _monthly_runs(spark: SparkSession, raw_orders: DataFrame, raw_payments: DataFrame, table: str, log) -> None:
-    start, max_id = None, 0
-    if table_exists(spark, table):  # go on after the last month that was complete
-        max_id = spark.table(table).agg(F.max("id")).first()[0] or 0
-        mark = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(LOADED_UNTIL)
-        start = dt.datetime.fromisoformat(mark) if mark else None
-    ends = [end for end in _month_ends(raw_orders, raw_payments) if start is None or end > start]
-    for end in ends:
-        invoke = log.start_run() if log else None
-        if log:
-            log.enter(invoke, "model.shop.orders")
-        seen_o, seen_p = _before(raw_orders, end.isoformat(sep=" ")), _before(raw_payments, end.isoformat(sep=" "))
-        mart = build_orders_mart(staged_orders(seen_o), staged_payments(seen_p))
-        if start is not None:
-            lo = F.lit(start).cast("timestamp_ntz")
-            touched = (
-                seen_o.where(F.col("_loaded_at") >= lo).select(F.col("id").alias("order_id"))
-                .unionByName(seen_p.where(F.col("_loaded_at") >= lo).select("order_id"))
-                .where(F.col("order_id").isNotNull())
-            )
-            mart = mart.join(touched, "order_id", "left_semi")
-        # The run's batch is stored once, so the identity's range sampling, the merge and the
-        # final write all read it instead of recomputing the mart.
-        mart = _store_batch(mart, f"{table}__batch")
-        top = Observation(f"orders_run_{end:%Y%m}")
-        if not table_exists(spark, table):
-            first = add_dense_ids(mart, ["order_id"], "id").observe(top, F.max("id").alias("max_id"))
-            write_table(first, table, cluster_by=["order_id"])
-        else:
-            target = spark.table(table)
-            added = [F.lit(None).cast(t).alias(c) for c, t in mart.dtypes if c not in target.columns]
-            if added:
-                target = target.select(*target.columns, *added)
-            merged = _merge_upsert(
-                target,
-                mart,
-                "order_id",
-                managed=[ManagedColumn("id", "bigint", identity=True)],
-                identity_order=["order_id"],
-                null_safe=True,
-                check_duplicates=False,
-                identity_after=max_id,
-            ).observe(top, F.max("id").alias("max_id"))
-            replace_table(merged, table, cluster_by=["order_id"])
-        max_id = top.get["max_id"] or max_id
-        if log:
-            log.exit(invoke, "model.shop.orders", "success")
-            log.end_run(invoke, "success", flush=False)
-        start, done = end, start
-        if end == ends[-1]:  # more rows of this month may come
-            end = done
-        if end is not None:
-            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOADED_UNTIL}' = '{end.isoformat()}')")
+    close_days(spark, raw_orders, raw_payments, table, last_arrival(raw_orders, raw_payments), log, every="month")
+    return current_orders(spark, table).drop("inserted_on", "updated_on")
 
 
 def orders_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Order mart maintained by monthly change-detecting merges with a stable identity."""
+    """Order mart kept up to date month by month of arrivals, changed orders only, with a stable identity."""
     database = run_database(spark, "shop")
     log = RunLog(spark, f"{database}.run_events", user_id="martkit")
     return run_incremental_orders(

@@ -3,8 +3,8 @@
 Hits are counted in one-hour windows of ``viewed_at``. The watermark trails the latest
 ``viewed_at`` by 30 days plus the window, so hits up to 30 days late still count, and state
 for older hours is dropped. Repeats of a ``view_id`` are removed within the watermark. Each
-micro-batch's updated windows are merged into the result table by ``hour_start``; a replayed
-batch carries the same counts, so restarts never double count.
+micro-batch adds its updated windows to a version table, so it writes as much as it changed. Counts of
+an hour only grow, so readers take the greatest; a replayed batch writes the same counts again.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.streaming.sources import file_stream
-from martkit.operators.storage import replace_table, table_exists, write_table
+from martkit.streaming.versions import add_versions, create_versions
 
 PAGE_VIEW_SCHEMA = (
     "view_id bigint, customer_id bigint, viewed_at timestamp_ntz, received_at timestamp_ntz, "
     "url string, referrer string, lat double, lon double"
 )
+HOURLY_VIEWS_SCHEMA = "hour_start timestamp_ntz, views bigint"
 
 
 def hourly_counts(views: DataFrame, lateness: str = "30 days 1 hour") -> DataFrame:
@@ -30,21 +31,6 @@ def hourly_counts(views: DataFrame, lateness: str = "30 days 1 hour") -> DataFra
     )
 
 
-def merge_windows(table: str):
-    """A ``foreachBatch`` function upserting updated window counts into ``table``."""
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if not table_exists(spark, table):
-            write_table(batch, table)
-            return
-        current = spark.table(table)
-        kept = current.join(batch.select("hour_start"), "hour_start", "left_anti")
-        replace_table(kept.unionByName(batch), table)
-
-    return apply
-
-
 def start_hourly_views(
     spark: SparkSession,
     source_path: str,
@@ -52,14 +38,18 @@ def start_hourly_views(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the stream from Parquet files at ``source_path``; returns the query."""
+    """Start the stream from Parquet files at ``source_path``; returns the query.
+
+    ``table`` is a view of each hour's count; its versions are in ``<table>_versions``.
+    """
+    create_versions(spark, table, HOURLY_VIEWS_SCHEMA, ["hour_start"], "views")
     reader = file_stream(spark, source_path, PAGE_VIEW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     counts = hourly_counts(reader.load())
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(merge_windows(table))
+        .foreachBatch(add_versions(table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

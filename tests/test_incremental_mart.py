@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from martkit.operators.versions import put_periods
+from martkit.plans.late_orders import CLOSED_UNTIL
 from martkit.plans.loads import run_incremental_orders
 from martkit.plans.marts import build_orders_mart
 from martkit.plans.staging import staged_orders, staged_payments
@@ -41,3 +43,36 @@ def test_monthly_merges_equal_full_rebuild(spark):
     assert (rows[3]["id"], rows[5]["id"], rows[9]["id"], rows[1]["id"]) == (1, 2, 3, 4)
     assert rows[3]["credit_card_amount"] is not None
     assert spark.table(f"{db}.events").where("event = 'run_start'").count() == 3
+
+    # Two more runs, of which the first ends within a month: rows and ids are those of one run, and old files stay.
+    table = f"{db}.in_parts"
+    files: set[str] = set()
+    for until in (dt.datetime(2018, 2, 1), dt.datetime(2018, 2, 20), dt.datetime(2018, 4, 1)):
+        arrived = [feed.where(feed["_loaded_at"] < until) for feed in (orders, payments)]
+        parts = run_incremental_orders(spark, *arrived, table)
+        assert files < set(spark.table(table).inputFiles())
+        files = set(spark.table(table).inputFiles())
+    assert norm_rows(parts.collect()) == norm_rows(out.collect())
+    assert norm_rows(run_incremental_orders(spark, orders, payments, table).collect()) == norm_rows(out.collect())
+    assert set(spark.table(table).inputFiles()) == files
+
+
+def test_a_month_stopped_before_its_mark_is_written_again(spark):
+    d, day = dt.date(2018, 1, 3), lambda n: dt.datetime(2018, 1, n)
+    orders = spark.createDataFrame([(1, 1, d, "placed", day(3)), (1, 1, d, "shipped", day(9)), (1, 1, d, "placed", day(12))], ORDERS)
+    payments = spark.createDataFrame([], PAYMENTS)
+    table = f"{run_database(spark, 'test')}.orders"
+    run_incremental_orders(spark, orders.where(orders["_loaded_at"] < day(5)), payments, table)
+    mark = f"ALTER TABLE {table} SET TBLPROPERTIES ('{CLOSED_UNTIL}' = '2018-01-03')"
+    run_incremental_orders(spark, orders.where(orders["_loaded_at"] < day(10)), payments, table)
+    spark.sql(mark)  # as if that run had stopped before its mark
+    # By now the order is back in its first state, so nothing of the stopped run may be left.
+    assert [(r["status"], r["id"]) for r in run_incremental_orders(spark, orders, payments, table).collect()] == [("placed", 1)]
+
+
+def test_new_columns_are_added_to_the_version_table(spark):
+    table = f"{run_database(spark, 'test')}.t"
+    put_periods(spark.createDataFrame([(1, "a")], "k int, period string"), table, "period")
+    put_periods(spark.createDataFrame([(2, "x", "b")], "k int, more string, period string"), table, "period")
+    put_periods(spark.createDataFrame([(3, "c")], "k int, period string"), table, "period", ["k"])
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, None, "a"), (2, "x", "b"), (3, None, "c")]

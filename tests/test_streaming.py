@@ -11,6 +11,7 @@ from martkit.operators.dedupe import latest_by_key
 from martkit.session import checkpoint_root, run_database
 from martkit.streaming.hourly_views import start_hourly_views
 from martkit.streaming.orders_upsert import start_orders_upsert
+from martkit.streaming.versions import add_versions, compact_versions, create_versions
 
 ORDERS = "id bigint, user_id bigint, order_date date, status string, _loaded_at timestamp_ntz"
 
@@ -41,6 +42,27 @@ def test_orders_upsert_restart(spark):
     )
     assert got == sorted(tuple(r) for r in want.collect())
     assert {r["order_id"]: r["status"] for r in spark.table(table).collect()}[1] == "shipped"
+    versions = spark.table(f"{table}_versions")
+    assert versions.where("order_id = 1").count() == 3
+    compact_versions(spark, table, ["order_id"], "_loaded_at")
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == got
+    assert spark.table(f"{table}_versions").count() == len(got)
+
+
+def test_batches_add_files_and_replays_replace_their_own(spark):
+    table = f"{run_database(spark, 'test')}.state"
+    create_versions(spark, table, "k bigint, v string, at int", ["k"], "at")
+    assert spark.table(table).count() == 0
+    add = add_versions(table)
+    batches = [[(1, "a", 1), (2, "a", 1), (None, "n", 1)], [(1, "b", 2)], [(2, "old", 0)]]
+    seen: set[str] = set()
+    for number, rows in enumerate(batches):
+        add(spark.createDataFrame(rows, "k bigint, v string, at int"), number)
+        files = set(spark.table(f"{table}_versions").inputFiles())
+        assert seen < files
+        seen = files
+    add(spark.createDataFrame(batches[1], "k bigint, v string, at int"), 1)
+    assert {tuple(r) for r in spark.table(table).collect()} == {(1, "b", 2), (2, "a", 1), (None, "n", 1)}
 
 
 VIEWS = (
