@@ -17,9 +17,10 @@ from martkit.llm.columns import col
 from martkit.llm.components import connected_components
 from martkit.session import stored
 
-NEAREST, SHARED = 6, 3  # lists that each vector enters; how many two vectors must share
+NEAREST, SHARED = 6, 2  # lists that each vector enters; how many two vectors must share
 BLOCK = 1000
 MOST_PIVOTS = 2048
+APART = 0.7  # reference points are less alike than this
 
 
 def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
@@ -41,6 +42,21 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
     return out
 
 
+def _apart(points: np.ndarray, most: int) -> np.ndarray:
+    """The first ``most`` points of which none is close to an earlier one.
+
+    Points within one dense cluster would rank differently for each of its vectors, which then share few lists.
+    """
+    points = points[np.abs(points).any(1)]
+    free, chosen = np.ones(len(points), bool), []
+    while len(chosen) < most and free.any():
+        k = int(np.argmax(free))
+        chosen.append(k)
+        free &= points @ points[k] < APART
+        free[k] = False
+    return points[chosen]
+
+
 def _compare(size: int, alike: float):
     """Links of one pair of blocks: how many each vector has, and a spanning forest of them."""
 
@@ -93,8 +109,8 @@ def near_duplicate_vectors(
     often as they occur. Retrieval may miss links of vectors whose nearest reference points differ much;
     no link below ``alike`` is given.
 
-    The reference points are a bounded sample of distinct vectors, chosen by hash: as many as the root of
-    the table's size, ``MOST_PIVOTS`` at most.
+    The reference points lie apart and come from a bounded sample of distinct vectors, chosen by hash. There are as
+    many as the root of the table's size at most, never over ``MOST_PIVOTS``; the sample is four times that.
     """
     spark = vectors.sparkSession
     rows = vectors.select(col(id).alias("id"), col(vector).cast("array<double>").alias("v"), col(label).alias("label"))
@@ -105,9 +121,9 @@ def near_duplicate_vectors(
     mode = sets.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = mode["size"] if mode else 1
     sample = min(MOST_PIVOTS, max(32, int(n**0.5)))
-    chosen = sets.orderBy(F.xxhash64("vec")).limit(sample).select("v").toArrow()["v"].combine_chunks()
+    chosen = sets.orderBy(F.xxhash64("vec")).limit(4 * sample).select("v").toArrow()["v"].combine_chunks()
     points = _matrix(chosen, size) if len(chosen) else np.zeros((0, size))
-    points = spark.sparkContext.broadcast(points[np.abs(points).any(1)])
+    points = spark.sparkContext.broadcast(_apart(points, sample))
     k = min(NEAREST, len(points.value))
 
     @F.arrow_udf("struct<unit: array<double>, pivots: array<int>>")
