@@ -13,13 +13,16 @@ from martkit.session import stored
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
+#: Within a sentence, one of so many pairs of neighbouring words parts two clauses.
+CLAUSE = 8
 
 
 def _sentences(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Where sentences start and end, first and past-last word of each, and the text of each.
+    """Where clauses start and end, first and past-last word of each, the text of each, and the sentence of each.
 
     A sentence ends after a stop followed by white space, or at a line's end; white space after it
-    belongs to it. Every byte belongs to a sentence.
+    belongs to it. Every byte belongs to a sentence. Sentences are cut into clauses between words whose hashes say
+    so: equal passages are cut alike wherever they stand, also if they begin within a sentence or have no stops.
     """
     edge = np.zeros(len(data) + 1, bool)
     stops = np.flatnonzero(_STOP[data[:-1]] & arrays.SEPARATOR[data[1:]]) + 1 if len(data) else np.zeros(0, np.int64)
@@ -30,53 +33,72 @@ def _sentences(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     begin = np.zeros(len(data) + 1, bool)
     begin[word_starts[after[after < len(word_starts)]]] = True
     begin[at] = True
+    sentence = np.cumsum(begin)
+    hashes = arrays.span_hashes(data, word_starts, word_ends)
+    parted = arrays.mix(hashes[:-1] * np.uint64(3) + hashes[1:]) % np.uint64(CLAUSE) == 0
+    parted |= hashes[:-1] == hashes[1:]  # a word said over and over has no other place to cut
+    begin[word_starts[1:][parted]] = True
     starts = np.flatnonzero(begin[:-1])
     ends = np.append(starts[1:], len(data))
-    return starts, ends, np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends), np.searchsorted(at, starts, "right") - 1
+    return starts, ends, np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends), np.searchsorted(at, starts, "right") - 1, sentence[starts]
+
+
+def _runs(first: np.ndarray, past: np.ndarray, begins: np.ndarray, owner: np.ndarray, length: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The clauses that start a run, and the last one of each run.
+
+    A run goes on until it has ``length`` clauses and ``least_words`` words. A text with fewer clauses but enough
+    words is one run.
+    """
+    last = np.maximum(np.arange(len(first)) + length - 1, np.searchsorted(past, first + least_words))
+    end = begins[owner + 1] - 1
+    short = (last > end) & (np.arange(len(first)) == begins[owner]) & (past[end] - first >= least_words)
+    starts = np.flatnonzero((last <= end) | short)
+    return starts, np.minimum(last, end)[starts]
 
 
 def run_hashes(length: int, least_words: int):
-    """Hashes of every run of ``length`` sentences of a text, by the number of the run's first sentence."""
+    """Hashes of every run of clauses of a text, by the number of the run's first clause."""
 
     @F.arrow_udf("array<struct<sentence: int, run: long>>")
     def hashes(texts: pa.Array) -> pa.Array:
         sizes, sentence, run = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for _, _, data, at in arrays.text_chunks(texts):
-            starts, _, first, past, owner = _sentences(data, at)
+            starts, _, first, past, owner, _ = _sentences(data, at)
             word_starts, word_ends, _ = arrays.words(data, at)
             begins = np.searchsorted(starts, at)
-            last = np.minimum(np.arange(len(starts)) + length, begins[owner + 1]) - 1
-            number = np.arange(len(starts)) - begins[owner]
-            whole = (last - np.arange(len(starts)) == length - 1) | (number == 0)
-            whole &= past[last] - first >= least_words
+            heads, last = _runs(first, past, begins, owner, length, least_words)
             words = arrays.span_hashes(data, word_starts, word_ends)
-            sentence.append(number[whole].astype(np.int32))
-            run.append(arrays.span_hashes(words, first[whole], past[last][whole]).view(np.int64))
-            sizes.append(np.bincount(owner[whole], minlength=len(at) - 1))
+            sentence.append((heads - begins[owner[heads]]).astype(np.int32))
+            run.append(arrays.span_hashes(words, first[heads], past[last]).view(np.int64))
+            sizes.append(np.bincount(owner[heads], minlength=len(at) - 1))
         rows = pa.StructArray.from_arrays([pa.array(np.concatenate(sentence)), pa.array(np.concatenate(run))], names=["sentence", "run"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), rows)
 
     return hashes
 
 
-def _without(length: int):
+def _without(length: int, least_words: int):
     @F.arrow_udf("struct<text: string, n_sentences: int, n_removed: int>")
     def rest(texts: pa.Array, runs: pa.Array) -> pa.Array:
         kind = pa.struct([("text", pa.string()), ("n_sentences", pa.int32()), ("n_removed", pa.int32())])
-        runs, parts = runs.to_pylist(), []
-        for first, _, data, at in arrays.text_chunks(texts):
-            out = []
-            starts, ends, _, _, _ = _sentences(data, at)
+        parts = []
+        for row, end, data, at in arrays.text_chunks(texts):
+            out, repeated = [], runs[row:end].to_pylist()
+            starts, ends, first, past, owner, sentence = _sentences(data, at)
             begins = np.searchsorted(starts, at)
+            heads, last = _runs(first, past, begins, owner, length, least_words)
+            until = np.zeros(len(starts), np.int64)
+            until[heads] = last + 1
             for k in range(len(at) - 1):
                 a, b = begins[k], begins[k + 1]
                 gone = np.zeros(b - a, bool)
-                for r in runs[first + k] or ():
-                    gone[r : r + length] = True
+                for r in repeated[k] or ():
+                    gone[r : until[a + r] - a] = True
                 text = data[at[k] : at[k + 1]]
                 if gone.any():
                     text = text[~np.repeat(gone, (ends - starts)[a:b])]
-                out.append({"text": text.tobytes().decode(), "n_sentences": int(b - a), "n_removed": int(gone.sum())})
+                own = sentence[a:b]
+                out.append({"text": text.tobytes().decode(), "n_sentences": len(np.unique(own)), "n_removed": len(np.unique(own[gone]))})
             parts.append(pa.array(out, kind))
         return arrays.joined(parts, kind)
 
@@ -84,14 +106,15 @@ def _without(length: int):
 
 
 def remove_repeated_spans(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", sentences: int = 3, least_words: int = 10
+    docs: DataFrame, id: str = "doc_id", text: str = "text", sentences: int = 3, least_words: int = 16
 ) -> DataFrame:
-    """``id``, the text left, and how many sentences each document had and lost.
+    """``id``, the text left, and how many sentences each document had and lost text of.
 
-    The words of every run of ``sentences`` consecutive sentences are hashed; a text with fewer
-    sentences is one run. Of equal runs anywhere in the corpus, the one with the smallest id, then
-    place, stays; sentences inside any other are removed. Runs under ``least_words`` words count as
-    chance. Rows that repeat an id and its text are one document and get equal results. A null text
+    Sentences are cut into clauses at places that their words choose, so that passages which begin within a
+    sentence are found too. From every clause on, the words of ``sentences`` consecutive ones are hashed, and of more
+    until there are ``least_words`` words: shorter repeats count as chance. A text with fewer is one run. Of equal
+    runs anywhere in the corpus, the one with the smallest id, then place, stays; what lies inside any other is
+    removed. Rows that repeat an id and its text are one document and get equal results. A null text
     gives an empty one.
     """
     docs = docs.select(col(id).alias("id"), F.coalesce(col(text).cast("string"), F.lit("")).alias("text"))
@@ -105,4 +128,4 @@ def remove_repeated_spans(
     later = later.groupBy("id", "print").agg(F.collect_set("sentence").alias("runs"))
     later = later.select(F.col("id").alias("i"), F.col("print").alias("p"), "runs")
     rest = docs.join(later, F.col("id").eqNullSafe(F.col("i")) & (F.col("print") == F.col("p")), "left")
-    return rest.select(F.col("id").alias(id), _without(sentences)("text", "runs").alias("r")).select(col(id), "r.*")
+    return rest.select(F.col("id").alias(id), _without(sentences, least_words)("text", "runs").alias("r")).select(col(id), "r.*")

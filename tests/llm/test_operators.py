@@ -137,6 +137,26 @@ def test_sentence_runs_stay_once(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Own start of two. ", 3), 3: (rows[2][1], 0)}
 
 
+def test_passages_within_sentences_are_removed_and_nothing_else(spark):
+    # Made-up words. Passages of 60 words stand in the middle of sentences, half of the texts have no stops at all.
+    rng = np.random.default_rng(3)
+    words = lambda n, stops: " ".join(f"w{k}" + "." * int(stops and k % 15 == 0) for k in rng.integers(0, 5000, n))
+    passages = [words(60, k % 2) for k in range(20)]
+    rows = [(k, f"{words(40, k % 2)} {passages[k % 20]} {words(40, k % 2)}") for k in range(60)]
+    rows += [(100 + k, words(120, k % 2)) for k in range(40)]
+    got = {r.doc_id: r for r in sentence_spans.remove_repeated_spans(_docs(spark, rows)).collect()}
+    for k, text in rows:
+        left = got[k].text.split()
+        if 20 <= k < 60:
+            gone = len(text.split()) - len(left)
+            own = text.split()[:40] + text.split()[100:]
+            assert 16 <= gone <= 60 and set(own) <= set(left) and got[k].n_removed
+        else:
+            assert got[k].text == text and not got[k].n_removed
+    said = [(k, " ".join(["again"] * 50)) for k in (1, 2)]  # one word only
+    assert {r.doc_id: bool(r.n_removed) for r in sentence_spans.remove_repeated_spans(_docs(spark, said)).collect()}[2]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up values: a card number with a valid check digit, one without, a phone number and a date.
     text = "4111111111111111 4111111111111112 +1 (456) 555-0186 1984-02-29 me@example.org"
@@ -177,6 +197,18 @@ def test_links_of_vectors_match_brute_force(spark):
     assert all(found[k] <= want[k] for k in range(300)) and sum(found.values()) >= 0.9 * want.sum()
 
 
+def test_links_within_a_dense_cluster_are_found(spark):
+    rng = np.random.default_rng(8)
+    near = rng.standard_normal(64)
+    near = near / np.linalg.norm(near) + 0.25 * rng.standard_normal((2000, 64)) / 8
+    vectors = np.vstack([near, rng.standard_normal((4000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in pivot_index.near_duplicate_vectors(rows).collect()}
+    want = (vectors @ vectors.T >= 0.93).sum(1) - 1
+    assert all(got[k] <= n for k, n in enumerate(want)) and sum(got.values()) >= 0.9 * want.sum() > 1_000_000
+
+
 def test_the_only_two_vectors_are_linked(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)]
     got = pivot_index.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
