@@ -83,22 +83,26 @@ def _without(length: int, least_words: int):
         kind = pa.struct([("text", pa.string()), ("n_sentences", pa.int32()), ("n_removed", pa.int32())])
         parts = []
         for row, end, data, at in arrays.text_chunks(texts):
-            out, repeated = [], runs[row:end].to_pylist()
+            out, repeated = [], runs.slice(row, end - row)
             starts, ends, first, past, owner, sentence = _sentences(data, at)
             begins = np.searchsorted(starts, at)
             heads, last = _runs(first, past, begins, owner, length, least_words)
             until = np.zeros(len(starts), np.int64)
             until[heads] = last + 1
+            sizes = repeated.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            found = np.repeat(begins[:-1], sizes) + repeated.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            covers = np.bincount(found, minlength=len(starts) + 1) - np.bincount(until[found], minlength=len(starts) + 1)
+            gone = np.cumsum(covers)[:-1] > 0
+            touched = np.zeros(sentence[-1] + 1 if len(sentence) else 1, bool)
+            touched[sentence[gone]] = True
             for k in range(len(at) - 1):
                 a, b = begins[k], begins[k + 1]
-                gone = np.zeros(b - a, bool)
-                for r in repeated[k] or ():
-                    gone[r : until[a + r] - a] = True
-                text = data[at[k] : at[k + 1]]
-                if gone.any():
-                    text = text[~np.repeat(gone, (ends - starts)[a:b])]
-                own = sentence[a:b]
-                out.append({"text": text.tobytes().decode(), "n_sentences": len(np.unique(own)), "n_removed": len(np.unique(own[gone]))})
+                text, removed, sentences = data[at[k] : at[k + 1]], 0, 0
+                if a < b:
+                    removed, sentences = int(touched[sentence[a] : sentence[b - 1] + 1].sum()), int(sentence[b - 1] - sentence[a]) + 1
+                if removed:
+                    text = text[~np.repeat(gone[a:b], (ends - starts)[a:b])]
+                out.append({"text": text.tobytes().decode(), "n_sentences": sentences, "n_removed": removed})
             parts.append(pa.array(out, kind))
         return arrays.joined(parts, kind)
 
