@@ -228,6 +228,15 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert row.ids == want and row.text == library.decode(want, skip_special_tokens=False)
 
 
+def test_tokens_of_a_large_batch_come_in_runs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = bpe.Vocabulary(f.read())
+    texts = [None, *["some words " * 40_000] * 8, ""]
+    runs = list(bpe.token_runs(vocabulary, iter([pa.array(texts)])))
+    assert [len(ids) for run in runs for ids in run] == [0, *[80_000] * 8, 0]
+    assert max(len(run.values) for run in runs) < 200_000
+
+
 def test_toxicity_of_held_out_texts(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     rows = queries.toxicity_of_documents(spark, mid_dir).join(labels, "doc_id").where("held_out and label is not null").collect()
