@@ -123,6 +123,21 @@ def test_repeated_substrings_match_brute_force(spark):
     assert {r.doc_id: bytes(r.rest) for r in got} == want
 
 
+def test_copies_are_removed_without_storing_their_strings(spark, monkeypatch):
+    sizes, store = [], suffix_arrays.stored
+
+    def measured(df):
+        df = store(df)
+        sizes.extend(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+        return df
+
+    monkeypatch.setattr(suffix_arrays, "stored", measured)
+    rows = [(100 * k + copy, _prose(k, 1000)) for k in range(40) for copy in range(10)]
+    got = suffix_arrays.remove_repeated_substrings(_docs(spark, rows)).collect()
+    assert all(r.n_removed == (r.n_bytes if r.doc_id % 100 else 0) for r in got)
+    assert sum(sizes) < sum(len(text) for _, text in rows)
+
+
 def test_suffix_array_sorts_all_suffixes():
     r = random.Random(3)
     for _ in range(200):
