@@ -274,6 +274,23 @@ def test_good_documents_score_higher(spark, mid_dir):
     assert by[1] > by[0]
 
 
+def test_good_documents_are_found_without_shuffling_texts(spark, mid_dir, monkeypatch):
+    plans, fit = [], language_model.matched_models
+
+    def explained(target, background):
+        plans.append(target._jdf.queryExecution().toString())
+        return fit(target, background)
+
+    monkeypatch.setattr(language_model, "matched_models", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for labels above its size
+    try:
+        queries.cross_entropy_difference(spark, mid_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_long_words_match_their_stem():
     # a made-up lexicon and misspellings
     matcher = toxicity.Matcher(("idio*", "moron"))
