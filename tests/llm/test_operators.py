@@ -274,6 +274,24 @@ def test_good_documents_score_higher(spark, mid_dir):
     assert by[1] > by[0]
 
 
+def test_pairs_of_rare_words_count_however_they_are_looked_up(spark):
+    # Made-up texts: all have the same 3,000 words, each as often; only their order tells the kinds apart.
+    words = [f"w{k}" for k in range(3000)]
+    orders = [[words[k * step % 3000] for k in range(3000)] for step in (7, 11)]
+    rows = [(10 * kind + k, " ".join(order[k:] + order[:k])) for kind, order in enumerate(orders) for k in range(4)]
+    docs = _docs(spark, [*rows, (20, "new words here"), (21, " "), (22, None)])
+    found = []
+    for most in (0, 3000, 1_000_000):
+        models = language_model.matched_models(docs.filter("doc_id < 3"), docs.filter("doc_id >= 3"), most_sent=most)
+        assert len(models.frequent[0]) <= most
+        found.append({r.doc_id: r.r for r in language_model.score_documents(docs, models, "r").collect()})
+    scores = found[0]
+    assert min(scores[k].score for k in range(4)) > 0.1 > -0.1 > max(scores[k].score for k in range(10, 14))
+    assert (scores[0].n_tokens, scores[20].n_tokens) == (3000, 3) and scores[21] == scores[22] == (0, None, None, None)
+    for other in found[1:]:
+        assert all(other[k] == pytest.approx(scores[k], abs=1e-4) for k in scores if k < 21)
+
+
 def test_good_documents_are_found_without_shuffling_texts(spark, mid_dir, monkeypatch):
     plans, fit = [], language_model.matched_models
 
