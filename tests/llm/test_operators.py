@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martkit.llm import (
     arrays,
     bpe,
@@ -313,3 +314,13 @@ def test_long_words_match_their_stem():
     # a made-up lexicon and misspellings
     matcher = toxicity.Matcher(("idio*", "moron"))
     assert matcher.features(["you idi" + "o" * 70 + "t", "a m0ron", "a" * 100_000])[:, 1:5].astype(bool).any(1).tolist() == [True, True, False]
+
+
+def test_tasks_of_the_pipeline_keep_one_python_worker(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one text", "en", "web")], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    tokens, mixed = (stage(spark, docs, "") for stage in (corpus_pipeline.tokenize, corpus_pipeline.mix_to_weights))
+    assert tokens.first().decoded == "one</w> text</w>" and mixed.count() == 1
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (tokens, mixed)]
+    assert plans[0].count("ArrowEvalPython") == 1 and "ExistingRDD" not in plans[1]
