@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -72,6 +74,27 @@ def test_alignment_matches_brute_force(spark, most_sent):
     assert alignment.align_tokens(docs.limit(0), alignment.read_tokenizers(spark, *FILES)).collect() == []
 
 
+def test_alignment_needs_little_memory_for_many_different_words():
+    # Made-up texts of words that occur once or twice, aligned in a process of their own.
+    code = """
+import random, resource, sys
+import pyarrow as pa
+from martkit.llm import alignment, arrays
+peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10
+with open(sys.argv[1], encoding="utf-8") as a, open(sys.argv[2], "rb") as b:
+    aligner = alignment.Aligner(a.read(), b.read())
+r = random.Random(1)
+texts = pa.array([" ".join(f"{r.randrange(1 << 20):x}" for _ in range(300)) for _ in range(2000)])
+before = peak()
+for first, end, _, _ in arrays.text_chunks(texts, alignment._RUN_BYTES):
+    aligner.align(texts[first:end].to_pylist(), lambda groups: "")
+print(peak() - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    grown = subprocess.run([sys.executable, "-c", code, *FILES], env=env, capture_output=True, text=True, check=True).stdout
+    assert int(grown) < 400  # MB
+
+
 def _example(doc_id, text):
     units = re.findall(fill_in_middle.UNIT, text or "")
     digest = hashlib.sha256(f"42:{'' if doc_id is None else doc_id}".encode()).hexdigest()
